@@ -131,11 +131,14 @@ def fill_observation_gaps(obs: DataFrame) -> DataFrame:
     """Carry each station's last known value forward into NULL measures within a calendar month.
 
     Rows at one (station, time) are ordered by file name and line number.
-    The fill is segmented (see ``forward_fill``), so one busy station-month
-    is spread over several tasks.
+    The fill is segmented by day (see ``forward_fill``), so one busy
+    station-month is spread over up to 31 tasks.
     """
     with_month = obs.withColumn("_month", month_start(F.col("time")))
-    filled = forward_fill(with_month, ["station_id", "_month"], ["time", "file_name", "line_no"], OBS_MEASURES)
+    filled = forward_fill(
+        with_month, ["station_id", "_month"], ["time", "file_name", "line_no"], OBS_MEASURES,
+        segment=F.to_date(F.col("time")),
+    )
     return filled.select(*obs.columns)
 
 

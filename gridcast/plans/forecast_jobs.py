@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridcast.operators import forecast as FC
+from gridcast.operators.export import export_pww
 from gridcast.operators.stations import station_table
+from gridcast.session import run_folder
 from gridcast.sources.tables import read_forecast_fields, read_stations
 
 
@@ -47,3 +50,27 @@ def off_schedule_leads(spark: SparkSession, base: str) -> DataFrame:
 
 def forecast_station_alignment(spark: SparkSession, base: str) -> DataFrame:
     return FC.forecast_station_alignment(_selected(spark, base), station_table(read_stations(spark, base)))
+
+
+def export_forecast_pww(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """One time-list PWW file per complete forecast run, named after the run.
+
+    Incomplete runs are reported as failed and never written.
+    """
+    out = out or run_folder(spark, "export_forecast_pww")
+    fields = read_forecast_fields(spark, base)
+    selected = FC.select_forecast_fields(fields)
+    rows = FC.forecast_observations(FC.assemble_forecast_fields(selected)).withColumn(
+        "export", FC.run_name(F.col("run_time"))
+    )
+    incomplete = FC.run_completeness(selected).where(~F.col("complete")).select(
+        FC.run_name(F.col("run_time")).alias("export"), F.lit("incomplete run").alias("error")
+    )
+    table = station_table(read_stations(spark, base))
+    report = export_pww(rows.drop("run_time"), table, out, step_seconds=0, failures=incomplete)
+    runs = fields.select("run_time").distinct().withColumn("name", FC.run_name(F.col("run_time")))
+    joined = runs.join(report, runs["name"] == report["export"], "left")
+    return joined.select(
+        "run_time", "name", F.coalesce("ok", F.lit(False)).alias("ok"), "dropped", "times", "stations",
+        "first_day", "last_day", "bytes",
+    )

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.operators import grid as G
 from gridcast.operators import observations as O
+from gridcast.operators.export import FIXED_STEP, export_pww
 from gridcast.operators.stations import station_table
+from gridcast.session import run_folder
 from gridcast.sources.tables import read_grid, read_stations
 from pyspark.sql import functions as F
 
@@ -95,3 +97,16 @@ def station_elevation_check(spark: SparkSession, base: str) -> DataFrame:
         "station_id", "elevation_m", F.col("max_height_m").alias("grid_height_m"),
         (F.col("elevation_m") - F.col("max_height_m")).alias("difference"),
     )
+
+
+def grid_to_pww(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """One fixed-step PWW file per calendar month of the grid, for the listed stations."""
+    out = out or run_folder(spark, "grid_to_pww")
+    rows = O.reanalysis_to_observations(read_grid(spark, base)).withColumn(
+        "export", F.date_format("time", "yyyyMM")
+    )
+    table = station_table(read_stations(spark, base))
+    report = export_pww(rows, table, out, step_seconds=FIXED_STEP)
+    return report.select(
+        F.col("export").alias("stem"), "ok", "dropped", "times", "stations", "first_day", "last_day", "bytes"
+    )

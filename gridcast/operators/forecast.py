@@ -227,3 +227,40 @@ def forecast_station_alignment(selected: DataFrame, table: DataFrame) -> DataFra
 def complete_runs(selected: DataFrame) -> DataFrame:
     """Runs in which each scheduled lead has all seven messages."""
     return run_completeness(selected).where("complete").select("run_time")
+
+
+# Measures scored against the reanalysis; forecasts carry no irradiance.
+SCORED_MEASURES = ["temp_f", "dew_point_f", "wind_speed_mph", "wind_speed_100m_mph", "cloud_cover_pct"]
+
+
+def forecast_vs_reanalysis(forecast_obs: DataFrame, reanalysis_obs: DataFrame) -> DataFrame:
+    """Bias and mean absolute error of forecasts against the reanalysis, per lead hour and measure.
+
+    Pairs are equal (time, station_id). One aggregate per lead hour carries
+    count, sum of differences and sum of absolute differences of every
+    measure, so the pairs are shuffled once and partially aggregated before
+    the shuffle; the five measures are unpivoted only afterwards.
+    """
+    f = forecast_obs.select(
+        "time", "station_id",
+        ((F.unix_seconds("time") - F.unix_seconds("run_time")) / 3600).cast("int").alias("lead_hours"),
+        *[F.col(m).alias(f"f_{m}") for m in SCORED_MEASURES],
+    )
+    r = reanalysis_obs.select("time", "station_id", *[F.col(m).alias(f"r_{m}") for m in SCORED_MEASURES])
+    pairs = f.join(r, ["time", "station_id"])
+    aggs = []
+    for m in SCORED_MEASURES:
+        d = (F.col(f"f_{m}") - F.col(f"r_{m}")).cast("double")
+        aggs += [F.count(d).alias(f"n_{m}"), F.sum(d).alias(f"s_{m}"), F.sum(F.abs(d)).alias(f"a_{m}")]
+    per_lead = pairs.groupBy("lead_hours").agg(*aggs)
+    long = per_lead.select(
+        "lead_hours",
+        F.explode(F.array(*[
+            F.struct(
+                F.lit(m).alias("measure"), F.col(f"n_{m}").alias("pairs"),
+                (F.col(f"s_{m}") / F.col(f"n_{m}")).alias("bias"), (F.col(f"a_{m}") / F.col(f"n_{m}")).alias("mae"),
+            )
+            for m in SCORED_MEASURES
+        ])).alias("v"),
+    ).select("lead_hours", "v.*")
+    return long.where(F.col("pairs") > 0)

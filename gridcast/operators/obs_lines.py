@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions import from_iso_utc, month_start, serial_day
+from gridcast.functions import from_iso_utc, month_start, serial_day, us_time_to_iso_hour
 from gridcast.functions.quantize import BYTE_LAYOUT, MISSING_BYTE, raw_byte
 from gridcast.operators.ordering import forward_fill
 from gridcast.schemas import OBS_LINE_MEASURES, OBS_LINE_TO_MEASURE, OBS_MEASURES
@@ -207,3 +207,8 @@ def pww_frames(obs: DataFrame) -> DataFrame:
     return frames.select("file_name", "time", serial_day(F.col("time")).alias("serial_day"), "frame")
 
 
+
+
+def iso_hours(texts: DataFrame, column: str = "text") -> DataFrame:
+    """Month/day/year text times (``M/d/yyyy H:m``) as ISO UTC hours; unparsable text gives NULL."""
+    return texts.select(F.col(column).alias("text"), us_time_to_iso_hour(F.col(column)).alias("iso"))

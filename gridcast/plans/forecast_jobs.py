@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from gridcast.operators import forecast as FC
 from gridcast.operators.export import export_pww
 from gridcast.operators.stations import station_table
 from gridcast.session import run_folder
-from gridcast.sources.tables import read_forecast_fields, read_stations
+from gridcast.operators.observations import reanalysis_to_observations
+from gridcast.sources.tables import read_forecast_fields, read_grid, read_stations
 
 
 def _selected(spark: SparkSession, base: str) -> DataFrame:
@@ -74,3 +77,19 @@ def export_forecast_pww(spark: SparkSession, base: str, out: str | None = None)
         "run_time", "name", F.coalesce("ok", F.lit(False)).alias("ok"), "dropped", "times", "stations",
         "first_day", "last_day", "bytes",
     )
+
+
+def forecast_vs_reanalysis(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast skill by lead hour and measure, against the reanalysis at the same hour and station.
+
+    The forecasts' valid-time span (one small aggregate) bounds the
+    reanalysis scan, so only the months the forecasts cover are converted.
+    """
+    fobs = FC.forecast_observations(FC.assemble_forecast_fields(_selected(spark, base)))
+    span = fobs.agg(F.min("time").alias("lo"), F.max("time").alias("hi")).first()
+    grid = read_grid(spark, base)
+    if span is None or span["lo"] is None:
+        robs = reanalysis_to_observations(grid.limit(0))
+    else:
+        robs = reanalysis_to_observations(grid, start=span["lo"], end=span["hi"] + dt.timedelta(hours=1))
+    return FC.forecast_vs_reanalysis(fobs, robs)

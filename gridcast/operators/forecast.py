@@ -264,3 +264,35 @@ def forecast_vs_reanalysis(forecast_obs: DataFrame, reanalysis_obs: DataFrame) -
         ])).alias("v"),
     ).select("lead_hours", "v.*")
     return long.where(F.col("pairs") > 0)
+
+
+STAGE_KEYS = ["run_time", "variable", "lead_hours"]
+
+
+def stage_fields(selected: DataFrame, table_path: str) -> None:
+    """Write selected fields to a table partitioned by run, variable and lead.
+
+    Dynamic partition overwrite replaces only the partitions present in
+    ``selected``, so writing the same rows again leaves the same table. Rows
+    are hash-partitioned on the partition keys first, so each partition
+    folder receives one file.
+    """
+    (
+        selected.repartition(*STAGE_KEYS)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*STAGE_KEYS).parquet(table_path)
+    )
+
+
+def read_staged(spark, table_path: str) -> DataFrame:
+    """The staging table with its declared column types."""
+    from gridcast.schemas import FORECAST_FIELDS
+
+    return spark.read.schema(FORECAST_FIELDS).parquet(table_path)
+
+
+def staged_partitions(staged: DataFrame) -> DataFrame:
+    """Rows and distinct points of each staged partition."""
+    return staged.groupBy(*STAGE_KEYS).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct(*POINT).alias("points")
+    )

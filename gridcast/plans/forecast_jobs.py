@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,3 +94,11 @@ def forecast_vs_reanalysis(spark: SparkSession, base: str) -> DataFrame:
     else:
         robs = reanalysis_to_observations(grid, start=span["lo"], end=span["hi"] + dt.timedelta(hours=1))
     return FC.forecast_vs_reanalysis(fobs, robs)
+
+
+def stage_forecast_fields(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Selected fields staged as a table partitioned by run, variable and lead; one row per partition."""
+    out = out or run_folder(spark, "stage_forecast_fields")
+    table = os.path.join(out, "staged_fields")
+    FC.stage_fields(_selected(spark, base), table)
+    return FC.staged_partitions(FC.read_staged(spark, table))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridcast.operators import backfill as BF
 from gridcast.operators import grid as G
 from gridcast.operators import observations as O
 from gridcast.operators.export import FIXED_STEP, export_pww
@@ -110,3 +112,17 @@ def grid_to_pww(spark: SparkSession, base: str, out: str | None = None) -> DataF
     return report.select(
         F.col("export").alias("stem"), "ok", "dropped", "times", "stations", "first_day", "last_day", "bytes"
     )
+
+
+def backfill_archive(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Every month of the grid as one observation CSV, skipping months already written."""
+    out = out or run_folder(spark, "backfill_archive")
+    return BF.backfill(spark, read_grid(spark, base), out, fmt="csv")
+
+
+def consolidate_years(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Monthly Parquet observation tables of the grid combined into one table per year."""
+    out = out or run_folder(spark, "consolidate_years")
+    monthly = os.path.join(out, "monthly")
+    BF.backfill(spark, read_grid(spark, base), monthly, fmt="parquet")
+    return BF.consolidate_years(spark, monthly, os.path.join(out, "yearly"))

@@ -21,38 +21,47 @@ def _selected(spark: SparkSession, base: str) -> DataFrame:
 
 
 def select_forecast_fields(spark: SparkSession, base: str) -> DataFrame:
+    """The forecast messages and scheduled lead hours the exports use."""
     return _selected(spark, base)
 
 
 def assemble_forecast_fields(spark: SparkSession, base: str) -> DataFrame:
+    """The seven selected variables side by side per run, lead and grid point, newest arrival winning."""
     return FC.assemble_forecast_fields(_selected(spark, base))
 
 
 def forecast_observations(spark: SparkSession, base: str) -> DataFrame:
+    """Per-station observation rows of every run and scheduled lead."""
     return FC.forecast_observations(FC.assemble_forecast_fields(_selected(spark, base)))
 
 
 def forecast_run_completeness(spark: SparkSession, base: str) -> DataFrame:
+    """For each run: fields present, which scheduled fields are missing, and whether it is complete."""
     return FC.forecast_run_completeness(read_forecast_fields(spark, base))
 
 
 def late_forecast_fields(spark: SparkSession, base: str) -> DataFrame:
+    """Fields that first arrived only after the next run had started arriving."""
     return FC.late_forecast_fields(_selected(spark, base))
 
 
 def forecast_field_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Fields delivered more than once, and whether a later delivery changed values."""
     return FC.forecast_field_revisions(read_forecast_fields(spark, base))
 
 
 def forecast_run_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Export, staging and field-file names of every selected run, variable and lead."""
     return FC.forecast_run_labels(_selected(spark, base))
 
 
 def off_schedule_leads(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast rows at lead hours outside the delivery schedule, per run and lead, which the exports drop."""
     return FC.off_schedule_leads(read_forecast_fields(spark, base))
 
 
 def forecast_station_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """Per run: grid points matching no listed station, and listed stations the run does not cover."""
     return FC.forecast_station_alignment(_selected(spark, base), station_table(read_stations(spark, base)))
 
 

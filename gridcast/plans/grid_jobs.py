@@ -30,35 +30,43 @@ def latest_grid_values(spark: SparkSession, base: str) -> DataFrame:
 
 
 def duplicate_grid_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Hours and cells delivered more than once, and whether the copies disagree."""
     return G.duplicate_grid_rows(read_grid(spark, base))
 
 
 def preliminary_vs_final(spark: SparkSession, base: str) -> DataFrame:
+    """How much final values changed from the preliminary release, per month and variable."""
     return G.preliminary_vs_final(read_grid(spark, base))
 
 
 def grid_file_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Per delivered file: rows, time span, cells and missing values of each measure."""
     return G.grid_file_quality(read_grid(spark, base))
 
 
 def hourly_cell_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """For every hour in the grid, how many of the archive's cells it holds."""
     return G.hourly_cell_coverage(read_grid(spark, base))
 
 
 def recover_cloud_cover(spark: SparkSession, base: str) -> DataFrame:
+    """Missing total cloud cover estimated from the three cloud layers, on the newest delivery."""
     grid = read_grid(spark, base)
     return G.recover_cloud_cover(G.latest_grid_values(grid, ["source_file", "tcc", "hcc", "mcc", "lcc", "ingested_at"]))
 
 
 def geopotential_height(spark: SparkSession, base: str) -> DataFrame:
+    """Surface height of each grid cell in metres, from geopotential."""
     return G.geopotential_height(read_grid(spark, base))
 
 
 def approximate_station_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate number of distinct stations reporting per month (HyperLogLog, cheap at archive scale)."""
     return G.approximate_station_counts(read_grid(spark, base))
 
 
 def output_batches(spark: SparkSession, base: str) -> DataFrame:
+    """The grid's months grouped into output batches of at most three consecutive months within a year."""
     return G.output_batches(read_grid(spark, base))
 
 
@@ -75,18 +83,22 @@ def station_series(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_range_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Converted observation values whose PWW byte falls outside 0..255."""
     return O.export_range_violations(O.reanalysis_to_observations(read_grid(spark, base)))
 
 
 def irradiance_fill_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per month and irradiance measure: values missing at the source, filled forward, and left missing."""
     return O.irradiance_fill_report(read_grid(spark, base))
 
 
 def approximate_measure_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """Count, min, max and approximate percentiles of each converted measure, to spot values that will not fit a byte."""
     return O.approximate_measure_ranges(O.reanalysis_to_observations(read_grid(spark, base)))
 
 
 def stations_from_grid(spark: SparkSession, base: str) -> DataFrame:
+    """A station list built from the grid itself, one station per cell, elevation from geopotential."""
     return O.stations_from_grid(read_grid(spark, base))
 
 

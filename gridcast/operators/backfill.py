@@ -140,7 +140,7 @@ def backfill(spark: SparkSession, grid: DataFrame, out_dir: str, fmt: str = "csv
     written = spark.createDataFrame([(m.strftime("%Y%m"),) for m in pending], "stem string").withColumn(
         "written", F.lit(True)
     )
-    report = known.where(F.col("stem").isin(present_stems)).join(F.broadcast(written), "stem", "left")
+    report = known.where(F.col("stem").isin(present_stems)).join(written, "stem", "left")
     return report.select(
         "period", "stem", "rows", "stations", "first_time", "last_time",
         F.coalesce("written", F.lit(False)).alias("written"),

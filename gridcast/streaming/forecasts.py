@@ -8,8 +8,12 @@ fields have arrived and their newest values -- is the staging table itself,
 not Spark's state store, so nothing is lost on restart and nothing needs a
 watermark.
 
-After staging, every run the batch touched is checked for completeness
-(all seven messages at each of the 209 scheduled leads). A complete run is
+Beside the staged values, each batch writes a field index: one row per
+(run, variable, lead) it delivered, with the last arrival, partitioned the
+same way. Completeness is decided on the index (at most 1,463 rows per run
+and batch), so checking a run that is still arriving never re-reads its
+staged values. After staging, every run the batch touched is checked for
+completeness (all seven messages at each of the 209 scheduled leads). A complete run is
 converted from its staged fields, newest arrival winning, and both its
 observation rows (partition ``run_time`` of ``observations``) and its PWW
 file are replaced. A field arriving after its run was exported therefore
@@ -43,9 +47,14 @@ from gridcast.streaming.common import (
 )
 
 STAGED_DIR, OBSERVATIONS_DIR, EXPORTS_DIR = "staged_fields", "observations", "exports"
-EXPORT_REPORTS_DIR = "export_reports"
+FIELD_INDEX_DIR, EXPORT_REPORTS_DIR = "field_index", "export_reports"
 
 STAGED = T.StructType([*FORECAST_FIELDS.fields, T.StructField("batch_id", T.LongType())])
+FIELD_INDEX = T.StructType([
+    T.StructField("run_time", T.TimestampType()), T.StructField("variable", T.StringType()),
+    T.StructField("lead_hours", T.IntegerType()), T.StructField("ingested_at", T.TimestampType()),
+    T.StructField("rows", T.LongType()), T.StructField("batch_id", T.LongType()),
+])
 RUN_OBSERVATIONS = T.StructType([
     T.StructField("run_time", T.TimestampType()), T.StructField("time", T.TimestampType()),
     T.StructField("station_id", T.StringType()),
@@ -57,10 +66,11 @@ def export_runs(spark: SparkSession, out: str, runs: list, stations: DataFrame)
     """Convert and export those of ``runs`` whose staged fields are complete; returns the export report."""
     if not runs:
         return None
-    staged = read_table(spark, os.path.join(out, STAGED_DIR), STAGED).where(F.col("run_time").isin(runs))
-    complete = partition_values(run_completeness(staged).where("complete"), "run_time")
+    index = read_table(spark, os.path.join(out, FIELD_INDEX_DIR), FIELD_INDEX).where(F.col("run_time").isin(runs))
+    complete = partition_values(run_completeness(index).where("complete"), "run_time")
     if not complete:
         return None
+    staged = read_table(spark, os.path.join(out, STAGED_DIR), STAGED)
     fields = staged.where(F.col("run_time").isin(complete))
     obs_path = os.path.join(out, OBSERVATIONS_DIR)
     overwrite_partitions(forecast_observations(assemble_forecast_fields(fields)), obs_path, ["run_time"])
@@ -81,7 +91,13 @@ def forecast_batch_handler(out: str, stations: DataFrame):
         selected = select_forecast_fields(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
         overwrite_partitions(selected, staged_path, ["run_time", "batch_id"])
         mine = read_table(spark, staged_path, STAGED).where(F.col("batch_id") == batch_id)
-        report = export_runs(spark, out, partition_values(mine, "run_time"), stations)
+        index = mine.groupBy("run_time", "variable", "lead_hours", "batch_id").agg(
+            F.max("ingested_at").alias("ingested_at"), F.count(F.lit(1)).alias("rows")
+        )
+        index_path = os.path.join(out, FIELD_INDEX_DIR)
+        overwrite_partitions(index.select(*FIELD_INDEX.fieldNames()), index_path, ["run_time", "batch_id"])
+        mine_index = read_table(spark, index_path, FIELD_INDEX).where(F.col("batch_id") == batch_id)
+        report = export_runs(spark, out, partition_values(mine_index, "run_time"), stations)
         if report is not None:
             overwrite_partitions(
                 report.withColumn("batch_id", F.lit(batch_id).cast("long")),

@@ -269,16 +269,26 @@ def forecast_vs_reanalysis(forecast_obs: DataFrame, reanalysis_obs: DataFrame) -
 STAGE_KEYS = ["run_time", "variable", "lead_hours"]
 
 
+# Fields written per task when staging: a task writing one file per field
+# slows down faster than linearly with its file count.
+FIELDS_PER_TASK = 16
+
+
 def stage_fields(selected: DataFrame, table_path: str) -> None:
     """Write selected fields to a table partitioned by run, variable and lead.
 
     Dynamic partition overwrite replaces only the partitions present in
     ``selected``, so writing the same rows again leaves the same table. Rows
     are hash-partitioned on the partition keys first, so each partition
-    folder receives one file.
+    folder receives one file; the number of write tasks follows the number
+    of fields (a small distinct count), about ``FIELDS_PER_TASK`` each.
     """
+    spark = selected.sparkSession
+    fields = selected.select(*STAGE_KEYS).distinct().count()
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(floor, -(-fields // FIELDS_PER_TASK))
     (
-        selected.repartition(*STAGE_KEYS)
+        selected.repartition(tasks, *STAGE_KEYS)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*STAGE_KEYS).parquet(table_path)
     )

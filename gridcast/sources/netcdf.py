@@ -15,7 +15,8 @@ is needed. The reader:
   ``_FillValue`` and ``missing_value`` into NULL;
 * converts the time coordinate from its CF units (``hours since
   1900-01-01 00:00:00``, also seconds, minutes or days) to timestamps;
-* yields Arrow record batches, so rows never pass through Python one by one.
+* yields one Arrow record batch per time step, so rows never pass through
+  Python one by one and a task holds one step's arrays at a time.
 
 A variable absent from a file (``z`` in older downloads, say) reads as NULL.
 HDF5-based NetCDF-4 files and the CDF-5 variant are rejected with a clear
@@ -306,6 +307,7 @@ class NetCDFGridReader(DataSourceReader):
         return slabs
 
     def read(self, partition: FileSlab):
+        """One Arrow batch per time step of the slab, so a task holds one step's arrays at a time."""
         import pyarrow as pa
 
         header = _read_header(partition.path)
@@ -314,21 +316,28 @@ class NetCDFGridReader(DataSourceReader):
             tvar, layout, cell_lat, cell_lon = _coordinates(fh, header, partition.path)
             times, _ = unpack(_read_steps(fh, header, tvar, partition.first, partition.stop)[:, 0], tvar.attrs)
             micros = time_micros(times, str(tvar.attrs.get("units", "")))
-            steps, cells = partition.stop - partition.first, len(cell_lat)
-            columns = {
-                "source_file": pa.array([name] * (steps * cells), pa.string()),
-                "time": pa.array(np.repeat(micros, cells), pa.timestamp("us", tz="UTC")),
-                "latitude": pa.array(np.tile(cell_lat, steps), pa.float64()),
-                "longitude": pa.array(np.tile(cell_lon, steps), pa.float64()),
+            cells = len(cell_lat)
+            lat, lon = pa.array(cell_lat, pa.float64()), pa.array(cell_lon, pa.float64())
+            names = pa.array([name] * cells, pa.string())
+            measures = {
+                v: var for v in self.variables
+                if (var := header.variables.get(v)) is not None and _measure_dims_ok(var, tvar, layout)
             }
-            for v in self.variables:
-                var = header.variables.get(v)
-                if var is None or not _measure_dims_ok(var, tvar, layout):
-                    columns[v] = pa.nulls(steps * cells, pa.float64())
-                    continue
-                values, missing = unpack(_read_steps(fh, header, var, partition.first, partition.stop), var.attrs)
-                columns[v] = pa.array(values.reshape(-1), pa.float64(), mask=missing.reshape(-1))
-        yield pa.RecordBatch.from_pydict(columns)
+            for k, t in enumerate(range(partition.first, partition.stop)):
+                columns = {
+                    "source_file": names,
+                    "time": pa.array(np.full(cells, micros[k]), pa.timestamp("us", tz="UTC")),
+                    "latitude": lat,
+                    "longitude": lon,
+                }
+                for v in self.variables:
+                    var = measures.get(v)
+                    if var is None:
+                        columns[v] = pa.nulls(cells, pa.float64())
+                        continue
+                    values, missing = unpack(_read_steps(fh, header, var, t, t + 1)[0], var.attrs)
+                    columns[v] = pa.array(values, pa.float64(), mask=missing)
+                yield pa.RecordBatch.from_pydict(columns)
 
 
 class NetCDFGridSource(DataSource):

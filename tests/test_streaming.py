@@ -162,3 +162,21 @@ def test_forecast_stream_exports_complete_runs_and_late_fixes(spark, scratch_dir
         decoded = decode(fh.read())
     assert decoded["times"] == len(SCHEDULED_LEADS) and decoded["step"] == 0 and decoded["rest"] == 0
     assert decoded["frames"][0][0] == 80 + 115
+
+
+def test_observation_stream_runs_continuously(spark, scratch_dir):
+    from gridcast.streaming import StreamSettings
+
+    landing, out, ckpt = _folders(scratch_dir)
+    spark.createDataFrame(WAVE_1, OBS_LINES).write.parquet(landing)
+    query = start_observation_stream(
+        spark, landing, out, ckpt, StreamSettings(available_now=False, processing_time="1 second")
+    )
+    try:
+        query.processAllAvailable()
+        spark.createDataFrame(WAVE_2, OBS_LINES).write.mode("append").parquet(landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    good, _bad = ingest_observations(spark.createDataFrame(WAVE_1 + WAVE_2, OBS_LINES))
+    _same_rows(read_observations(spark, out), good)

@@ -32,6 +32,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` and everything under it; callers pass only folders they wrote in the same run."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def list_names(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """Names of the plain files directly in ``folder`` ending in ``suffix``."""
     fs, p = _fs(spark, folder)

@@ -119,6 +119,8 @@ def backfill(spark: SparkSession, grid: DataFrame, out_dir: str, fmt: str = "csv
         for m in pending:
             stem = m.strftime("%Y%m")
             files.publish(spark, os.path.join(staging, "files"), "stem", stem, os.path.join(out_dir, stem + ext), ext)
+        # This run's staging (converted rows and part files) is no longer needed.
+        files.remove_tree(spark, staging)
 
     gaps = missing_months(present)
     spark.createDataFrame([(g,) for g in gaps], "period date").write.mode("overwrite").parquet(

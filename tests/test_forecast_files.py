@@ -17,6 +17,7 @@ def _write(folder, name, lines):
 
 
 def test_field_files_become_long_rows(spark, scratch_dir):
+    # Made-up field files for this test, one with a missing value.
     run = os.path.join(scratch_dir, "2024073000")
     _write(run, "t2m_003.csv", [
         "latitude,longitude,time,step,heightAboveGround,valid_time,t2m",

@@ -34,7 +34,8 @@ def test_layouts_blank_times_and_many_splits(spark, scratch_dir):
         "2020-01-31T00:00:00.000Z,+40.00-100.00/,20,31,562,6,427,10,50,15",
         "2020-01-31T00:00:00.000Z,+40.25-100.00/,21,32,0,0,0,3,190,7",
     ]
-    # A sparse, damaged file: blank times, 'nan', a trailing '.0' and empty measures.
+    # Made up for this test: a sparse, deliberately damaged file with blank
+    # times, 'nan', a trailing '.0' and empty measures.
     sparse = [
         "0,2020-09-30T00:00:00.000Z,+40.00-100.00/,20,31,562,6,427,10,50,15",
         "1,,+40.25-100.00/,nan,31.0,,6,427,10,50,15",

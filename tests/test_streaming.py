@@ -41,9 +41,9 @@ def _line(file_name, line_no, utc_iso, key, temp="50", row_index=None):
     return (file_name, line_no, row_index, utc_iso, key, "40", temp, "100", "50", "20", "5", "9", "180")
 
 
-# Lines of three observation files: a dense one, a sparse one with blank
-# times, a damaged value, a repeated line and a blank key, and one whose
-# first line has no time to inherit.
+# Made-up lines of three observation files for this test: a dense one, a
+# sparse one with blank times, a deliberately damaged value, a repeated line
+# and a blank key, and one whose first line has no time to inherit.
 WAVE_1 = [
     _line("tile/202001.csv", 2, "2020-01-31T00:00:00.000Z", "+40.00-100.00/"),
     _line("tile/202001.csv", 3, "2020-01-31T00:00:00.000Z", "+40.25-100.00/", temp="44.0"),

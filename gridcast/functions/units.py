@@ -1,8 +1,8 @@
 """Unit conversions from raw grid and forecast fields to whole-unit measures.
 
-The arithmetic keeps the order of operations of the original conversion so
-that values near a rounding boundary fall the same way; do not fold the
-constants by hand.
+The arithmetic keeps a fixed order of operations (subtract, scale, then
+offset) so that values near a rounding boundary always fall the same way and
+match files converted earlier; do not fold the constants by hand.
 """
 
 import math

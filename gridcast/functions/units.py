@@ -1,8 +1,9 @@
 """Unit conversions from raw grid and forecast fields to whole-unit measures.
 
-The arithmetic keeps a fixed order of operations (subtract, scale, then
-offset) so that values near a rounding boundary always fall the same way and
-match files converted earlier; do not fold the constants by hand.
+Each conversion keeps one fixed order of operations (for temperature:
+subtract 273.15, multiply by 9, divide by 5, add 32) so that values near a
+rounding boundary always fall the same way and match files converted
+earlier; do not fold the constants by hand.
 """
 
 import math

@@ -15,8 +15,10 @@ from gridcast.llm import (
     decontamination,
     mixing,
     near_duplicates,
+    page_text,
     quality_cotraining,
     quality_rules,
+    repeated_text,
     secret_scan,
     toxicity,
     warc_archive,
@@ -120,3 +122,15 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     return records.select(
         F.col("id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a digest of what is left."""
+    cut = repeated_text.remove_repeats(table(spark, folder, "documents"), length=200)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    texts = page_text.extract_main_text(table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

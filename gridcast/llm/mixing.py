@@ -22,8 +22,8 @@ TOKEN = r"\p{L}+|[^\p{L}\s]{2,}"
 SAMPLE_PER_DOMAIN, MARKERS_PER_DOMAIN = 5000, 60
 #: Fewest sampled documents that must hold a marker.
 MARKER_TEXTS = 5
-#: Steps of the fit at most, and the relative miss at which it ends.
-STEPS, CLOSE = 60, 0.001
+#: Steps of the fit at most, and the share of all tokens that a target may be missed by; less progress than that ends the fit too.
+STEPS, CLOSE = 40, 0.002
 
 
 @dataclass
@@ -34,32 +34,29 @@ class DomainModel:
     base: list[float]
     markers: dict[str, list[float]] = field(default_factory=dict)
 
-    def posterior(self, tokens: Column) -> Column:
-        """Array of one probability per domain for a text's tokens."""
+    def add_posterior(self, rows: DataFrame, tokens: str) -> DataFrame:
+        """``rows`` with ``posterior``, an array of one probability per domain for the tokens in a column."""
         names = F.array(*[F.lit(m) for m in self.markers]).cast("array<string>")
-        found = F.array_intersect(tokens, names)
         scores = []
         for d, base in enumerate(self.base):
             parts = F.create_map(*[F.lit(x) for m, w in self.markers.items() for x in (m, w[d])])
-            total = F.lit(base)
-            if self.markers:
-                total = F.aggregate(found, total, _plus_part(parts))
-            scores.append(total)
-        top = F.greatest(*scores) if len(scores) > 1 else scores[0]
-        odds = F.array(*[F.exp(s - top) for s in scores])
-        return _scaled(odds)
+            scores.append(F.aggregate("_found", F.lit(base), _plus_part(parts)) if self.markers else F.lit(base))
+        odds = F.transform("_scores", lambda s: F.exp(s - F.col("_top")))
+        return (
+            rows.withColumn("_found", F.array_intersect(tokens, names))
+            .withColumn("_scores", F.array(*scores))
+            .withColumn("_top", F.array_max("_scores"))
+            .withColumn("_odds", odds)
+            .withColumn("_sum", F.aggregate("_odds", F.lit(0.0), lambda a, b: a + b))
+            .withColumn("posterior", F.transform("_odds", lambda x: x / F.col("_sum")))
+            .drop("_found", "_scores", "_top", "_odds", "_sum")
+        )
 
 
 def _plus_part(parts: Column):
     return lambda total, marker: total + F.element_at(parts, marker)
 
 
-def _scaled(values: Column) -> Column:
-    """``values`` divided by their sum."""
-    return F.transform(F.array(values), lambda v: F.transform(
-        v, lambda x: x / F.aggregate(v, F.lit(0.0), lambda a, b: a + b)))[0]
-
-
 def tokens_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text.cast("string"), F.lit(""))), F.lit(TOKEN), F.lit(0))
 
@@ -117,7 +114,7 @@ def rate_after(posterior: Column, steps: list[list[float]]) -> Column:
     """A document's rate after gradient ``steps``: it starts at 1 and never falls below 0."""
     if not steps:
         return F.lit(1.0)
-    moves = F.array(*[F.array(*[F.lit(float(x)) for x in s]) for s in steps])
+    moves = F.expr(f"array({', '.join('array(' + ', '.join(f'{x:.17e}D' for x in s) + ')' for s in steps)})")
     return F.aggregate(moves, F.lit(1.0), lambda rate, move: F.greatest(F.lit(0.0), rate - F.aggregate(
         F.zip_with(posterior, move, lambda p, m: p * m), F.lit(0.0), lambda a, b: a + b)))
 
@@ -140,10 +137,13 @@ def fit_rates(members: DataFrame, targets: list[float]) -> list[list[float]]:
     steps: list[list[float]] = []
     if not whole:
         return steps
+    before = math.inf
     for _ in range(STEPS):
         misses = [s - t * whole for s, t in zip(sums(steps), targets)]
-        if max(abs(m) for m in misses) < CLOSE * whole:
+        worst = max(abs(m) for m in misses) / whole
+        if worst < CLOSE or worst > (1 - CLOSE) * before:
             break
+        before = worst
         steps.append([m / max(p, 1e-9 * whole) for m, p in zip(misses, present)])
     return steps
 
@@ -156,9 +156,14 @@ class Mixture:
     steps: list[list[float]]
 
     def apply(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """``docs`` with ``rate`` and ``copies`` (how often to read the row), without rows to be read 0 times."""
-        rated = docs.withColumn("rate", rate_after(self.model.posterior(tokens_of(F.col(text_col))), self.steps))
-        return rated.withColumn("copies", copies(F.col("rate"), F.col(id_col))).where("copies > 0")
+        """``docs`` with ``posterior``, ``rate`` and ``copies`` (how often to read the row, which may be 0).
+
+        Write the result before filtering by ``copies``: the planner would
+        otherwise repeat these expressions in the filter.
+        """
+        rated = self.model.add_posterior(docs.withColumn("_tokens", tokens_of(F.col(text_col))), "_tokens")
+        rated = rated.drop("_tokens").withColumn("rate", rate_after(F.col("posterior"), self.steps))
+        return rated.withColumn("copies", copies(F.col("rate"), F.col(id_col)))
 
 
 def copies(rate: Column, key: Column) -> Column:
@@ -169,8 +174,9 @@ def copies(rate: Column, key: Column) -> Column:
 
 def memberships(docs: DataFrame, model: DomainModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row (id, ``tokens``, ``posterior``) per row of ``docs``."""
-    return docs.select(F.col(id_col).alias("id"), tokens_of(F.col(text_col)).alias("found")).select(
-        "id", F.size("found").cast("long").alias("tokens"), model.posterior(F.col("found")).alias("posterior"))
+    found = docs.select(F.col(id_col).alias("id"), tokens_of(F.col(text_col)).alias("found"))
+    return model.add_posterior(found, "found").select(
+        "id", F.size("found").cast("long").alias("tokens"), "posterior")
 
 
 def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float], id_col: str = "doc_id",

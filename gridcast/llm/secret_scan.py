@@ -7,8 +7,6 @@ exclusive.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,31 +38,21 @@ FALSE_DISMISSALS = 0.05
 P_STEPS, P_LEAST = 20, 20
 
 
-def _let(value: Column, then: Callable[[Column], Column]) -> Column:
-    """``then(value)`` with ``value`` computed once."""
-    return F.transform(F.array(value), then)[0]
-
-
-def _spans(text: Column, pattern: str) -> Column:
-    """Array of (start, end, token) of all matches of ``pattern``, from the left, without overlaps."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+def _places(text: Column, pattern: str, tokens: Column) -> Column:
+    """Array of (start, end, token) for ``tokens``, all matches of ``pattern`` in ``text`` from the left."""
+    lengths = F.zip_with(
+        F.slice(F.split(text, pattern, -1), 1, F.size(tokens)), tokens, lambda gap, own: F.length(gap) + F.length(own))
+    ends = F.aggregate(lengths, F.array(F.lit(0)), lambda e, n: F.array_append(e, F.element_at(e, -1) + n))
+    spans = F.zip_with(tokens, F.slice(ends, 2, F.size(tokens)), lambda token, end: F.struct(
+        (end - F.length(token)).alias("start"), end.alias("end"), token.alias("token")))
+    none = F.array().cast("array<struct<start: int, end: int, token: string>>")
+    return F.when(F.size(tokens) > 0, spans).otherwise(none)
 
-    def place(tokens: Column) -> Column:
-        lengths = F.zip_with(
-            F.slice(F.split(text, pattern, -1), 1, F.size(tokens)), tokens,
-            lambda before, token: F.struct(F.length(before).alias("gap"), F.length(token).alias("own")),
-        )
-        ends = F.aggregate(
-            lengths, F.array(F.lit(0)),
-            lambda all_, x: F.array_append(all_, F.element_at(all_, -1) + x["gap"] + x["own"]),
-        )
-        return F.zip_with(
-            tokens, F.slice(ends, 2, F.size(tokens)),
-            lambda token, end: F.struct((end - F.length(token)).alias("start"), end.alias("end"), token.alias("token")),
-        )
 
-    none = F.array().cast("array<struct<start: int, end: int, token: string>>")
-    return _let(found, lambda tokens: F.when(F.size(tokens) > 0, place(tokens)).otherwise(none))
+def _with_spans(rows: DataFrame, name: str, text: str, pattern: str) -> DataFrame:
+    """``rows`` with column ``name``: the places of all matches, without overlaps."""
+    found = F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(0))
+    return rows.withColumn(name, found).withColumn(name, _places(F.col(text), pattern, F.col(name)))
 
 
 def _upper_tail(z: Column) -> Column:
@@ -73,46 +61,40 @@ def _upper_tail(z: Column) -> Column:
     return F.when(z >= 0, tail).otherwise(1 - tail)
 
 
-def _p_random(token: Column, alphabet: str) -> Column:
-    """P-value of a token's least random trait if its characters were drawn evenly from ``alphabet``.
+def _battery(token: Column, alphabet: Column) -> Column:
+    """How far a token is from characters drawn evenly from ``alphabet``, in standard deviations.
 
     Three tests: chi-squared of the character counts (with the exact mean and
     variance for short tokens), the number of runs above and below the middle
     of the alphabet, and the correlation of neighbouring characters. The
-    smallest of the three p-values counts, times three.
+    last two count in both directions.
     """
-    k, n = len(alphabet), F.length(token).cast("double")
-    letters = F.array(*[F.lit(c) for c in alphabet])
+    k, n = F.length(alphabet), F.length(token).cast("double")
     squares = F.aggregate(
-        letters, F.lit(0.0),
+        F.split(alphabet, ""), F.lit(0.0),
         lambda s, c: s + F.pow((F.length(token) - F.length(F.replace(token, c, F.lit("")))).cast("double"), F.lit(2)),
     )
     uneven = (squares * k / n - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
-    places = F.transform(F.split(token, ""), lambda c: (F.instr(F.lit(alphabet), c) - (k + 1) / 2).cast("double"))
 
-    def neighbours(x: Column) -> Column:
-        pairs = F.zip_with(
-            F.slice(x, F.lit(1), F.size(x) - 1), F.slice(x, F.lit(2), F.size(x) - 1),
-            lambda a, b: F.struct((a * b).alias("product"), F.when(a * b < 0, 1.0).otherwise(0.0).alias("turn")),
-        )
-        sums = F.aggregate(
-            pairs, F.struct(F.lit(0.0).alias("product"), F.lit(0.0).alias("turns")),
-            lambda s, p: F.struct((s["product"] + p["product"]).alias("product"), (s["turns"] + p["turn"]).alias("turns")),
-        )
-        return _let(sums, lambda s: F.greatest(
-            F.abs(s["turns"] - (n - 1) / 2) / F.sqrt((n - 1) / 4),
-            F.abs(s["product"]) / ((k * k - 1) / 12 * F.sqrt(n - 1)),
-        ))
+    def next_character(seen: Column, c: Column) -> Column:
+        place = (F.position(c, alphabet) - (k + 1) / 2).cast("double")
+        return F.struct(
+            place.alias("last"), (seen["product"] + seen["last"] * place).alias("product"),
+            (seen["turns"] + F.when(seen["last"] * place < 0, 1.0).otherwise(0.0)).alias("turns"))
 
-    return F.least(F.lit(1.0), 3 * F.least(_upper_tail(uneven), 2 * _upper_tail(_let(places, neighbours))))
+    none = F.struct(*[F.lit(0.0).alias(x) for x in ("last", "product", "turns")])
+    sideways = F.aggregate(F.split(token, ""), none, next_character, lambda s: F.greatest(
+        F.abs(s["turns"] - (n - 1) / 2) / F.sqrt((n - 1) / 4),
+        F.abs(s["product"]) / ((k * k - 1) / 12 * F.sqrt(n - 1))))
+    return F.struct(uneven.alias("uneven"), sideways.alias("sideways"))
 
 
-def _battery(token: Column) -> Column:
-    """P-value under the narrowest encoding that fits; null for words, numbers and names in letters alone."""
-    p = F.when(~token.rlike("[0-9]") | ~token.rlike("[A-Za-z]"), None)
-    for form, alphabet in ENCODINGS:
-        p = p.when(token.rlike(form), _p_random(token, alphabet))
-    return p
+def _alphabet(token: Column) -> Column:
+    """The narrowest encoding's alphabet; null for words, numbers and names in letters alone."""
+    alphabet = F.when(~token.rlike("[0-9]") | ~token.rlike("[A-Za-z]"), None)
+    for form, characters in ENCODINGS:
+        alphabet = alphabet.when(token.rlike(form), characters)
+    return alphabet
 
 
 def _band(length: Column) -> Column:
@@ -120,24 +102,37 @@ def _band(length: Column) -> Column:
     return F.least(F.floor(F.log(length / 20.0) / F.log(F.lit(1.5))), F.lit(12)).cast("int")
 
 
-def _form(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
-    spans = _spans(text, pattern)
+def _form(spans: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
     if group:
         spans = F.filter(spans, lambda s: F.length(F.regexp_extract(s["token"], pattern, group)) >= least)
     return F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind")))
 
 
-def _known(text: Column) -> Column:
-    return F.array_sort(F.concat(*[_form(text, rank, *form) for rank, form in enumerate(KNOWN_FORMS)]))
+def _scan(rows: DataFrame, text: str) -> DataFrame:
+    """``rows`` with ``_known`` (spans of known forms) and ``_candidates`` (other tokens with a p-value).
 
-
-def _candidates(text: Column, known: Column) -> Column:
-    """Tokens with a p-value that overlap no known form."""
-    tested = F.transform(_spans(text, CANDIDATE), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), _battery(s["token"]).alias("p")))
-    return F.filter(tested, lambda s: s["p"].isNotNull() & ~F.exists(
-        known, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    The columns build on each other one step at a time, which keeps each
+    expression small.
+    """
+    for kind, pattern, *_ in KNOWN_FORMS:
+        rows = _with_spans(rows, f"_{kind}", text, pattern)
+    known = F.concat(*[_form(F.col(f"_{form[0]}"), rank, *form) for rank, form in enumerate(KNOWN_FORMS)])
+    rows = _with_spans(rows.withColumn("_known", F.array_sort(known)), "_candidates", text, CANDIDATE)
+    free = F.filter("_candidates", lambda s: ~F.exists("_known", _overlaps(s)))
+    rows = rows.withColumn("_candidates", F.transform(free, lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["token"].alias("token"), _alphabet(s["token"]).alias("alphabet"))))
+    rows = rows.withColumn("_candidates", F.transform(
+        F.filter("_candidates", lambda s: s["alphabet"].isNotNull()), lambda s: F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), _battery(s["token"], s["alphabet"]).alias("off"))))
+    p = lambda off: F.least(F.lit(1.0), 3 * F.least(_upper_tail(off["uneven"]), 2 * _upper_tail(off["sideways"])))
+    rows = rows.withColumn("_candidates", F.transform("_candidates", lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), p(s["off"]).alias("p"))))
+    return rows.drop(*[f"_{form[0]}" for form in KNOWN_FORMS])
+
+
+def _overlaps(span: Column):
+    return lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"])
 
 
 def _p_step(p: Column) -> Column:
@@ -154,7 +149,7 @@ def dismissal_limits(scans: DataFrame) -> dict[int, int]:
     """
     counts: dict[int, dict[int, int]] = {}
     rows = (
-        scans.select(F.explode("candidates").alias("c"))
+        scans.select(F.explode("_candidates").alias("c"))
         .groupBy(_band(F.col("c.end") - F.col("c.start")).alias("band"), _p_step(F.col("c.p")).alias("step")).count()
     )
     for r in rows.collect():
@@ -182,12 +177,6 @@ def _accepted(candidates: Column, limits: dict[int, int]) -> Column:
         F.lit("random").alias("kind")))
 
 
-def _scan(docs: DataFrame, text_col: str, *keep: Column) -> DataFrame:
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    return docs.select(*keep, text.alias("_text")).withColumn("known", _known(F.col("_text"))).withColumn(
-        "candidates", _candidates(F.col("_text"), F.col("known")))
-
-
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Spans of secrets in every whole text: one row (id, ``known``, ``random``) per row of ``docs``.
 
@@ -196,28 +185,28 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     and are not dismissed by the randomness tests. A null text is empty.
     Repeated rows and null ids keep a row each; other columns are not read.
     """
-    scans = stage(_scan(docs, text_col, F.col(id_col).alias("id")).select("id", "known", "candidates"), "secret-scan")
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    scans = stage(_scan(texts, "text").drop("text"), "secret-scan")
     return scans.select(
-        F.col("id").alias(id_col), "known", _accepted(F.col("candidates"), dismissal_limits(scans)).alias("random"))
+        F.col("id").alias(id_col), F.col("_known").alias("known"),
+        _accepted(F.col("_candidates"), dismissal_limits(scans)).alias("random"))
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]") -> DataFrame:
     """``docs`` with every span found in ``text_col`` replaced by ``mask``; all rows and columns stay."""
-    limits = dismissal_limits(_scan(docs, text_col))
     text = F.col(text_col)
-    known = _known(text)
-
-    def cut(spans: Column) -> Column:
-        starts = F.transform(spans, lambda s: s["start"])
-        ends = F.concat(F.array(F.lit(0)), F.aggregate(
-            spans, F.array().cast("array<int>"),
-            lambda e, s: F.array_append(e, F.greatest(F.coalesce(F.try_element_at(e, F.lit(-1)), F.lit(0)), s["end"]))))
-        pieces = F.zip_with(F.concat(starts, F.array(F.length(text))), ends, lambda start, end: F.when(
-            start >= end, F.substring(text, end + 1, start - end)))
-        return F.array_join(pieces, mask)
-
-    spans = _let(known, lambda k: F.array_sort(F.concat(k, _accepted(_candidates(text, k), limits))))
-    return docs.withColumn(text_col, _let(spans, lambda s: F.when(F.size(s) > 0, cut(s)).otherwise(text)))
+    limits = dismissal_limits(_scan(docs.select(text.alias("text")), "text"))
+    starts = F.transform("_spans", lambda s: s["start"])
+    ends = F.aggregate(
+        "_spans", F.array(F.lit(0)), lambda e, s: F.array_append(e, F.greatest(F.element_at(e, -1), s["end"])))
+    pieces = F.zip_with(F.concat(starts, F.array(F.length(text))), ends, lambda start, end: F.when(
+        start >= end, F.substring(text, end + 1, start - end)))
+    return (
+        _scan(docs, text_col)
+        .withColumn("_spans", F.array_sort(F.concat("_known", _accepted(F.col("_candidates"), limits))))
+        .withColumn(text_col, F.when(F.size("_spans") > 0, F.array_join(pieces, mask)).otherwise(text))
+        .drop("_known", "_candidates", "_spans")
+    )
 
 
 def listed(spans: Column) -> Column:

@@ -80,7 +80,7 @@ class _Sums:
 
     def __init__(self, groups: np.ndarray, rows: np.ndarray, weights: np.ndarray, n_groups: int):
         order = np.argsort(groups, kind="stable")
-        self.rows, self.weights = rows[order], weights[order].astype(np.float32)
+        self.rows, self.weights = rows[order].astype(np.int32), weights[order].astype(np.float32)
         self.filled, self.starts = np.unique(groups[order], return_index=True)
         self.n_groups = n_groups
 
@@ -123,7 +123,7 @@ def train(texts: list[str], toxic: list[int], toxic_share: float, epochs: int =
     vocabulary = {w: i for i, w in enumerate(sorted(w for w, n in shared.items() if n >= MIN_TEXTS))}
     if len(set(toxic)) < 2 or not vocabulary:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), prior)
-    parts = [features(w) for w in vocabulary]
+    parts = [np.array(features(w), np.int32) for w in vocabulary]
     buckets, members = np.unique(np.concatenate(parts), return_inverse=True)
     owners = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
     words, words_back = _means(owners, members, np.ones(len(owners)), len(parts), len(buckets))
@@ -156,7 +156,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                  label_col: str = "toxic", per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
     """Train on at most about ``per_class`` labelled texts of each class.
 
-    Rows without an id, text or 0/1 label teach nothing.
+    Rows without an id, text or 0/1 label teach nothing. The sample's ids are
+    few enough to be broadcast, so no text is shuffled.
     """
     known = (
         labels.where(F.col(label_col).isin(0, 1))
@@ -165,7 +166,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     sizes = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
     sample = known.sampleBy("_label", {k: min(1.0, per_class / n) for k, n in sizes.items()}, seed=11)
     rows = (
-        docs.join(sample, docs[id_col] == sample["_id"])
+        docs.join(F.broadcast(sample), docs[id_col] == sample["_id"])
         .select(docs[text_col].alias("text"), "_label").where("text is not null").collect()
     )
     rows.sort(key=lambda r: (r["_label"], r["text"]))

@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with the number of copies that brings the domains to their target shares, without those read 0 times."""
     labels = corpus_jobs.quality_domains(corpus_jobs.table(spark, folder, "labels"))
     present = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
-    _, mixture = mixing.mix_to_targets(docs, present, corpus_jobs.MIX_TARGETS)
+    _, mixture = mixing.mix_to_targets(docs, present, corpus_jobs.MIX_TARGETS, size=corpus_jobs.MIX_SIZE)
     return stage(mixture.apply(docs), "rated").where("copies > 0")
 
 

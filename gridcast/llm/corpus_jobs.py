@@ -24,8 +24,9 @@ from gridcast.llm import (
     warc_archive,
 )
 
-#: Shares of all tokens that a training mix should hold by domain.
-MIX_TARGETS = {"good": 0.9, "poor": 0.1, "toxic": 0.0}
+#: Shares of all tokens that a training mix should hold by domain, and its size as a multiple of the corpus.
+#: The mix is larger than the corpus so that it repeats good documents rather than leave any out.
+MIX_TARGETS, MIX_SIZE = {"good": 0.9, "poor": 0.1, "toxic": 0.0}, 1.2
 #: Date that archived records carry: the table does not say when a page was fetched.
 ARCHIVE_DATE = "2024-01-01T00:00:00Z"
 
@@ -78,7 +79,7 @@ def quality_domains(labels: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling rates for every document that bring the domains to ``MIX_TARGETS``."""
     rows, mixture = mixing.mix_to_targets(
-        table(spark, folder, "documents"), quality_domains(table(spark, folder, "labels")), MIX_TARGETS)
+        table(spark, folder, "documents"), quality_domains(table(spark, folder, "labels")), MIX_TARGETS, size=MIX_SIZE)
     shares = [F.col("posterior")[i].alias(f"p_{d}") for i, d in enumerate(mixture.model.domains)]
     return rows.select("doc_id", "tokens", *shares, "rate", "copies")
 

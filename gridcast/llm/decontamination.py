@@ -28,7 +28,7 @@ WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 SEGMENT_WORDS = 500_000
 #: Characters of test items that are searched for at once.
 BLOCK_CHARS = 4_000_000
-#: The rarest words of a phrase that a proximity match needs, each within SLACK words of its place.
+#: The longest words of a phrase, mostly its rarest: a proximity match has each within SLACK words of its place.
 NEAR_WORDS, SLACK = 4, 3
 
 _INDEX = pa.schema([
@@ -115,7 +115,9 @@ class Phrases:
         number = {w: i for i, w in enumerate(self.vocabulary)}
         self.words = [np.array([number[w] for w in phrase], np.int32) for phrase in owners]
         self.items = [sorted(x) for x in owners.values()]
-        self.padded = np.array([np.resize(w, window) for w in self.words], np.int32).reshape(-1, window)
+        self.near = [sorted(range(len(p)), key=lambda i: (-len(p[i]), p[i], i))[:NEAR_WORDS] for p in owners]
+        near = [np.resize(w[n], NEAR_WORDS) for w, n in zip(self.words, self.near)]
+        self.near_words = np.array(near, np.int32).reshape(-1, NEAR_WORDS)
 
 
 def _nearest(places: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -136,21 +138,25 @@ def find_phrases(row: dict, phrases: Phrases) -> Iterator[tuple[int, int, int, l
     starts = np.frombuffer(row["doc_starts"], "<i8")
     first, last = ends[known], ends[known + 1]
     counts = np.where(known < 0, 0, last - first)
-    for k in np.flatnonzero(counts[phrases.padded].min(axis=1, initial=1) > 0):
+    def places_of(word: int) -> np.ndarray:
+        return places[first[word] : last[word]]
+
+    for k in np.flatnonzero(counts[phrases.near_words].min(axis=1, initial=1) > 0):
         own = phrases.words[k]
-        order = np.argsort(counts[own], kind="stable")
-        lists = {int(o): places[first[own[o]] : last[own[o]]] for o in order[:NEAR_WORDS]}
-        found = lists[int(order[0])] - order[0]
-        for o in order[1:NEAR_WORDS]:
-            found = found[_nearest(lists[int(o)], found + o) <= SLACK]
+        near = sorted(phrases.near[k], key=lambda o: counts[own[o]])
+        found = places_of(own[near[0]]) - near[0]
+        for o in near[1:]:
+            found = found[_nearest(places_of(own[o]), found + o) <= SLACK]
             if not len(found):
                 break
         if not len(found):
             continue
-        exact = np.ones(len(found), bool)
-        for o in order[1:]:
-            exact[exact] = _nearest(places[first[own[o]] : last[own[o]]], found[exact] + o) == 0
-        docs = np.searchsorted(starts, found + order[0], side="right") - 1
+        exact = np.full(len(found), counts[own].min() > 0)
+        for o in np.argsort(counts[own], kind="stable"):
+            if not exact.any():
+                break
+            exact[exact] = _nearest(places_of(own[o]), found[exact] + o) == 0
+        docs = np.searchsorted(starts, found + near[0], side="right") - 1
         for d, at, whole in zip(docs.tolist(), (found - starts[docs]).tolist(), exact.tolist()):
             yield d, at, at + len(own), phrases.items[k], whole
 
@@ -214,8 +220,8 @@ def find_contamination(
     nothing. Returns one row per row of ``docs``: its id, ``n_words``,
     ``spans`` (word ranges covered by exact matches, merged and in order),
     ``items`` (ids of items with an exact match, as sorted text) and
-    ``near_items`` (ids of items with a proximity match: the rarest words of a
-    phrase each within a few words of their place; exact matches included).
+    ``near_items`` (ids of items with a proximity match: the longest words of
+    a phrase each within a few words of their place; exact matches included).
 
     Null texts have no words. Repeated rows and null ids keep a row each.
     Items with a null id are left out, as no result could name them. Other

@@ -20,18 +20,23 @@ from gridcast.llm.staging import stage
 TOKEN = r"\p{L}+|[^\p{L}\s]{2,}"
 #: Most labelled documents per domain to learn from, and marker tokens to keep per domain.
 SAMPLE_PER_DOMAIN, MARKERS_PER_DOMAIN = 5000, 60
-#: Fewest sampled documents that must hold a marker.
-MARKER_TEXTS = 5
+#: Fewest sampled documents that must hold a marker, and how many times more often its domain must hold it.
+MARKER_TEXTS, MARKER_LIFT = 8, 4.0
 #: Steps of the fit at most, and the share of all tokens that a target may be missed by; less progress than that ends the fit too.
 STEPS, CLOSE = 40, 0.002
 
 
 @dataclass
 class DomainModel:
-    """Naive Bayes over the presence of marker tokens: per domain the base log score and each marker's part."""
+    """Naive Bayes over the marker tokens that a text holds.
+
+    Per domain: the log of its share, of its texts that hold no marker, and
+    each marker's part.
+    """
 
     domains: list[str]
     base: list[float]
+    blank: list[float]
     markers: dict[str, list[float]] = field(default_factory=dict)
 
     def add_posterior(self, rows: DataFrame, tokens: str) -> DataFrame:
@@ -39,8 +44,9 @@ class DomainModel:
         names = F.array(*[F.lit(m) for m in self.markers]).cast("array<string>")
         scores = []
         for d, base in enumerate(self.base):
+            empty = F.when(F.size("_found") == 0, self.blank[d]).otherwise(0.0)
             parts = F.create_map(*[F.lit(x) for m, w in self.markers.items() for x in (m, w[d])])
-            scores.append(F.aggregate("_found", F.lit(base), _plus_part(parts)) if self.markers else F.lit(base))
+            scores.append(F.aggregate("_found", F.lit(base), _plus_part(parts)) + empty if self.markers else F.lit(base))
         odds = F.transform("_scores", lambda s: F.exp(s - F.col("_top")))
         return (
             rows.withColumn("_found", F.array_intersect(tokens, names))
@@ -65,8 +71,9 @@ def fit_domains(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
                 domain_col: str = "domain", per_domain: int = SAMPLE_PER_DOMAIN) -> DomainModel:
     """Learn the domains from a labelled table of (id, domain).
 
-    At most about ``per_domain`` documents of each domain are read. A marker
-    is a token whose share of texts differs most from the other domains';
+    At most about ``per_domain`` documents of each domain are read; their ids
+    are broadcast, so no text is shuffled. A marker
+    is a token that texts of one domain hold several times as often as others;
     only the markers and their counts reach Spark's driver. Labels without
     an id or a domain, or for unknown documents, teach nothing.
     """
@@ -77,7 +84,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
         raise ValueError("the labelled table names no domain")
     sample = known.sampleBy("_domain", {d: min(1.0, per_domain / n) for d, n in sizes.items()}, seed=5)
     texts = stage(
-        docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(sample, "_id")
+        docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(sample), "_id")
         .select("_domain", F.array_distinct(tokens_of(F.col("_text"))).alias("tokens")), "domain-sample")
     sampled = {r["_domain"]: r["count"] for r in texts.groupBy("_domain").count().collect()}
     total = sum(sizes.values())
@@ -93,21 +100,15 @@ def fit_domains(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
         if not others:
             break
         most = F.greatest(*others) if len(others) > 1 else others[0]
-        gain = (F.col(f"p{i}") - most) * F.log(F.col(f"p{i}") / most)
-        for r in by_token.where(F.col(f"p{i}") > most).orderBy(gain.desc(), "token").limit(MARKERS_PER_DOMAIN).collect():
+        gain = F.col(f"p{i}") * F.log(F.col(f"p{i}") / most)
+        for r in by_token.where(F.col(f"p{i}") > MARKER_LIFT * most).orderBy(gain.desc(), "token").limit(MARKERS_PER_DOMAIN).collect():
             markers[r["token"]] = [r[f"p{j}"] for j in range(len(domains))]
-    logs = {m: [_log_odds(p) for p in shares_] for m, shares_ in markers.items()}
-    base = [_log(sizes[d] / total) + sum(_log(1 - shares_[i]) for shares_ in markers.values())
-            for i, d in enumerate(domains)]
-    return DomainModel(domains, base, logs)
-
-
-def _log(x: float) -> float:
-    return math.log(max(x, 1e-9))
-
-
-def _log_odds(p: float) -> float:
-    return _log(p) - _log(1 - p)
+    names = F.array(*[F.lit(m) for m in markers]).cast("array<string>")
+    blank = {r["_domain"]: r["count"] for r in texts.where(~F.arrays_overlap("tokens", names)).groupBy("_domain").count().collect()}
+    return DomainModel(
+        domains, [math.log(sizes[d] / total) for d in domains],
+        [math.log((blank.get(d, 0) + 0.5) / (sampled.get(d, 0) + 1.0)) for d in domains],
+        {m: [math.log(p) for p in shares_] for m, shares_ in markers.items()})
 
 
 def rate_after(posterior: Column, steps: list[list[float]]) -> Column:
@@ -119,8 +120,8 @@ def rate_after(posterior: Column, steps: list[list[float]]) -> Column:
         F.zip_with(posterior, move, lambda p, m: p * m), F.lit(0.0), lambda a, b: a + b)))
 
 
-def fit_rates(members: DataFrame, targets: list[float]) -> list[list[float]]:
-    """Gradient steps towards rates whose expected tokens by domain are ``targets`` of the whole.
+def fit_rates(members: DataFrame, targets: list[float], size: float = 1.0) -> list[list[float]]:
+    """Gradient steps towards rates whose expected tokens by domain are ``targets`` of ``size`` times the whole.
 
     ``members`` has ``tokens`` (a count) and ``posterior``. The loss is the
     squared miss of each domain relative to its present size. All documents
@@ -139,7 +140,7 @@ def fit_rates(members: DataFrame, targets: list[float]) -> list[list[float]]:
         return steps
     before = math.inf
     for _ in range(STEPS):
-        misses = [s - t * whole for s, t in zip(sums(steps), targets)]
+        misses = [s - t * size * whole for s, t in zip(sums(steps), targets)]
         worst = max(abs(m) for m in misses) / whole
         if worst < CLOSE or worst > (1 - CLOSE) * before:
             break
@@ -180,9 +181,10 @@ def memberships(docs: DataFrame, model: DomainModel, id_col: str = "doc_id", tex
 
 
 def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float], id_col: str = "doc_id",
-                   text_col: str = "text", domain_col: str = "domain") -> tuple[DataFrame, Mixture]:
+                   text_col: str = "text", domain_col: str = "domain", size: float = 1.0) -> tuple[DataFrame, Mixture]:
     """Rates for every document so that domains reach their target shares of all tokens.
 
+    ``size`` is the number of tokens wanted, as a multiple of those present.
     ``targets`` maps domains to shares; they are scaled to sum to 1, and
     domains without one get 0. Returns a row (id, ``tokens``, ``posterior``,
     ``rate``, ``copies``) per row of ``docs``, and the mixture for use on
@@ -195,7 +197,7 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
     if not sum(wanted):
         raise ValueError(f"no target for any of the domains {model.domains}")
     members = stage(memberships(docs, model, id_col, text_col), "memberships")
-    steps = fit_rates(members, [w / sum(wanted) for w in wanted])
+    steps = fit_rates(members, [w / sum(wanted) for w in wanted], size)
     rate = rate_after(F.col("posterior"), steps)
     rows = members.withColumn("rate", rate).select(
         F.col("id").alias(id_col), "tokens", "posterior", "rate", copies(F.col("rate"), F.col("id")).alias("copies"))

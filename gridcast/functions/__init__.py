@@ -3,7 +3,7 @@
 from gridcast.functions.keys import fixed_two_decimals, signed_longitude, station_id
 from gridcast.functions.labels import ascii_label
 from gridcast.functions.periods import file_parts, month_start, period_from_name, second_period_from_name
-from gridcast.functions.quantize import BYTE_LAYOUT, byte_columns
+from gridcast.functions.quantize import BYTE_LAYOUT
 from gridcast.functions.times import from_iso_utc, serial_day, to_iso_utc, us_time_to_iso_hour
 from gridcast.functions.units import (
     cloud_cover_pct,
@@ -19,7 +19,7 @@ from gridcast.functions.units import (
 )
 
 __all__ = [
-    "BYTE_LAYOUT", "ascii_label", "byte_columns", "cloud_cover_pct", "file_parts", "fixed_two_decimals",
+    "BYTE_LAYOUT", "ascii_label", "cloud_cover_pct", "file_parts", "fixed_two_decimals",
     "from_iso_utc", "geopotential_height_m", "half_even", "irradiance_wm2", "kelvin_to_fahrenheit",
     "month_start", "nan_to_null", "period_from_name", "recovered_cloud_fraction", "second_period_from_name",
     "serial_day", "signed_longitude", "station_id", "to_iso_utc", "truncate", "us_time_to_iso_hour",

@@ -1,5 +1,7 @@
 """Time formats: ISO UTC text, serial days and month/day/year text."""
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +36,10 @@ def us_time_to_iso_hour(text: Column) -> Column:
     """Parse ``M/d/yyyy H:m`` text, drop the minutes, format as an ISO UTC hour."""
     parsed = F.try_to_timestamp(text, F.lit(US_TIME_FORMAT))
     return F.date_format(F.date_trunc("hour", parsed), ISO_HOUR_FORMAT)
+
+
+def utc_instant(value: dt.date) -> Column:
+    """A timestamp literal for a date or naive datetime that means UTC, whatever zone the driver runs in."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions import month_start, to_iso_utc
+from gridcast.functions.times import utc_instant
 from gridcast.operators.observations import reanalysis_to_observations
 from gridcast.operators.ordering import ordinal
 from gridcast.schemas import CSV_HEADER, OBS_MEASURES
@@ -57,7 +58,7 @@ def in_months(months: list[dt.date]) -> Column:
     """A predicate on ``time`` selecting the given months, as plain ranges the scan can use."""
     cond = F.lit(False)
     for start, end in _month_ranges(months):
-        cond = cond | ((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end)))
+        cond = cond | ((F.col("time") >= utc_instant(start)) & (F.col("time") < utc_instant(end)))
     return cond
 
 
@@ -180,7 +181,7 @@ def consolidate_years(spark: SparkSession, monthly_dir: str, out_dir: str) -> Da
     with_year = monthly.withColumn("year", F.year("time"))
     years = [r["year"] for r in with_year.select("year").distinct().collect()]
     (
-        with_year.repartition("year").sortWithinPartitions("time", "station_id")
+        with_year.hint("rebalance", F.col("year")).sortWithinPartitions("time", "station_id")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(out_dir)
     )
     table = spark.read.parquet(out_dir).where(F.col("year").isin(years))

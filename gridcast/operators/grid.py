@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions import geopotential_height_m, month_start, nan_to_null, recovered_cloud_fraction
+from gridcast.functions.times import utc_instant
 from gridcast.schemas import GRID_MEASURES
 
 CELL = ["latitude", "longitude"]
@@ -41,8 +42,8 @@ def subset_grid(
     return grid.where(
         F.col("latitude").between(south, north)
         & F.col("longitude").between(west, east)
-        & (F.col("time") >= F.lit(_month(start)))
-        & (F.col("time") < F.lit(_month(end)))
+        & (F.col("time") >= utc_instant(_month(start)))
+        & (F.col("time") < utc_instant(_month(end)))
     )
 
 

@@ -165,7 +165,7 @@ def frame_hex(entries: Column, byte_field: str, stations: Column) -> Column:
         prev = F.when(k == 0, F.lit(-1)).otherwise(F.element_at(entries, k)["idx"])
         return F.concat(F.repeat(ff, x["idx"] - prev - 1), F.lpad(F.hex(x[byte_field]), 2, "0"))
 
-    last_idx = F.coalesce(F.element_at(entries, -1)["idx"], F.lit(-1))
+    last_idx = F.coalesce(F.try_element_at(entries, F.lit(-1))["idx"], F.lit(-1))
     return F.concat(F.array_join(F.transform(entries, piece), ""), F.repeat(ff, stations - 1 - last_idx))
 
 

@@ -22,6 +22,7 @@ from gridcast.functions import (
     wind_speed_mph,
 )
 from gridcast.functions.quantize import BYTE_LAYOUT, raw_byte
+from gridcast.functions.times import utc_instant
 from gridcast.operators.grid import CELL, latest_grid_values
 from gridcast.schemas import OBS_MEASURES
 
@@ -96,15 +97,15 @@ def reanalysis_to_observations(
     """
     src = grid
     if start is not None:
-        src = src.where(F.col("time") >= F.lit(_month_floor(start)))
+        src = src.where(F.col("time") >= utc_instant(_month_floor(start)))
     if end is not None:
-        src = src.where(F.col("time") < F.lit(end))
+        src = src.where(F.col("time") < utc_instant(end))
     if stations is not None:
         src = src.where(station_id(F.col("latitude"), F.col("longitude")).isin(list(stations)))
     latest = latest_grid_values(src, ["source_file", *CONVERSION_INPUTS, "ingested_at"])
     obs = fill_irradiance(convert_grid_measures(latest, recover_clouds))
     if start is not None:
-        obs = obs.where(F.col("time") >= F.lit(start))
+        obs = obs.where(F.col("time") >= utc_instant(start))
     cols = ["time", "station_id", *OBS_MEASURES]
     if keep_cell:
         cols = [*cols, *CELL]

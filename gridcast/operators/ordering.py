@@ -34,9 +34,8 @@ def ordinal(df: DataFrame, order: Sequence[str], by: Sequence[str] = (), name: s
     (by, order) for the numbering to be deterministic.
     """
     keys = [*by, *order]
-    n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
     checkpoint_root(df.sparkSession)
-    seg = df.repartitionByRange(n, *keys).withColumn("_seg", F.spark_partition_id())
+    seg = df.repartitionByRange(*keys).withColumn("_seg", F.spark_partition_id())
     local = seg.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_seg", *by).orderBy(*keys))
     ).checkpoint(eager=True)

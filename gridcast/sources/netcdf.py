@@ -262,8 +262,23 @@ def _coordinates(fh, header: Header, path: str):
     return tvar, layout, cell_lat, cell_lon
 
 
-def _measure_dims_ok(v: Variable, tvar: Variable, layout: tuple) -> bool:
-    return len(v.dims) == len(layout) and v.dims[0] == tvar.dims[0] and tuple(v.dims[1:]) == layout[1:]
+#: Dimension that tells final from preliminary values in a mixed file.
+VERSIONS = "expver"
+
+
+def _versions(fh, header: Header, v: Variable, tvar: Variable, layout: tuple, path: str) -> np.ndarray:
+    """Order in which the versions of a measure's values count, one entry if it has no versions.
+
+    A file that mixes final and preliminary reanalysis has a dimension
+    ``expver`` after the time; the smallest number is the final release.
+    """
+    if v.dims[:1] == tvar.dims[:1] and tuple(v.dims[1:]) == layout[1:]:
+        return np.zeros(1, int)
+    if v.dims[:1] == tvar.dims[:1] and tuple(v.dims[2:]) == layout[1:]:
+        if header.dims[v.dims[1]][0] == VERSIONS:
+            numbers = header.variables.get(VERSIONS)
+            return np.arange(_dim_length(header, v.dims[1])) if numbers is None else np.argsort(_read_all(fh, header, numbers))
+    raise ValueError(f"{path}: {v.name} has dimensions that are neither (time, cell) nor (time, latitude, longitude)")
 
 
 @dataclass(frozen=True)
@@ -319,10 +334,8 @@ class NetCDFGridReader(DataSourceReader):
             cells = len(cell_lat)
             lat, lon = pa.array(cell_lat, pa.float64()), pa.array(cell_lon, pa.float64())
             names = pa.array([name] * cells, pa.string())
-            measures = {
-                v: var for v in self.variables
-                if (var := header.variables.get(v)) is not None and _measure_dims_ok(var, tvar, layout)
-            }
+            measures = {v: var for v in self.variables if (var := header.variables.get(v)) is not None}
+            versions = {v: _versions(fh, header, var, tvar, layout, partition.path) for v, var in measures.items()}
             for k, t in enumerate(range(partition.first, partition.stop)):
                 columns = {
                     "source_file": names,
@@ -336,7 +349,11 @@ class NetCDFGridReader(DataSourceReader):
                         columns[v] = pa.nulls(cells, pa.float64())
                         continue
                     values, missing = unpack(_read_steps(fh, header, var, t, t + 1)[0], var.attrs)
-                    columns[v] = pa.array(values, pa.float64(), mask=missing)
+                    values, missing = values.reshape(-1, cells), np.asarray(missing).reshape(-1, cells)
+                    final, gone = values[versions[v][0]], missing[versions[v][0]]
+                    for version in versions[v][1:]:
+                        final, gone = np.where(gone, values[version], final), gone & missing[version]
+                    columns[v] = pa.array(final, pa.float64(), mask=gone)
                 yield pa.RecordBatch.from_pydict(columns)
 
 

@@ -1,4 +1,4 @@
-"""A small classic NetCDF encoder, so tests can build their own grid files.
+"""A small classic NetCDF encoder for grid files.
 
 ``encode_classic(dims, variables, attrs)`` returns the bytes of a CDF-1 or
 CDF-2 file. ``dims`` is a list of (name, length), length None for the one

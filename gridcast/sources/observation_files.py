@@ -19,6 +19,7 @@ which the CSV reader skips, do not get a number.
 
 from __future__ import annotations
 
+import csv
 import os
 from collections import defaultdict
 
@@ -46,7 +47,7 @@ def list_csv_files(path: str) -> list[str]:
 
 def header_of(path: str) -> tuple[str, ...]:
     with open(path, encoding="utf-8", newline="") as fh:
-        return tuple(c.strip() for c in fh.readline().rstrip("\r\n").split(","))
+        return tuple(c.strip() for c in next(csv.reader([fh.readline()]), []))
 
 
 def layouts(files: list[str]) -> dict[tuple[str, ...], list[str]]:

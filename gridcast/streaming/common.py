@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,11 +64,11 @@ def start_file_stream(
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Replace exactly the partitions of ``path`` that ``df`` holds rows for.
 
-    Rows are hash-partitioned on the partition keys first, so each output
-    partition is written by one task as one file.
+    Rows are gathered by the partition keys first, so a partition is written
+    as few files; one too large for a task is split over several.
     """
     (
-        df.repartition(*by).write.mode("overwrite")
+        df.hint("rebalance", *[F.col(c) for c in by]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by).parquet(path)
     )

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from gridcast.sources.netcdf import read_netcdf_grid
-from tests.netcdf_writer import encode_classic
+from gridcast.sources.netcdf_writer import encode_classic
 
 HOURS_1900 = "hours since 1900-01-01 00:00:00.0"
 BASE = dt.datetime(1900, 1, 1)
@@ -116,3 +116,26 @@ def test_netcdf4_files_are_rejected(spark, scratch_dir):
     _write(scratch_dir, "new_format.nc", b"\x89HDF\r\n\x1a\n" + b"\x00" * 64)
     with pytest.raises(Exception, match="NetCDF-4"):
         read_netcdf_grid(spark, scratch_dir).collect()
+
+
+def _mixed_file(dims: list[str]) -> bytes:
+    """One hour, one latitude, three longitudes; versions 5 (preliminary) and 1 (final) of a measure."""
+    values = np.array([[[[1.0, 2.0, np.nan]], [[10.0, np.nan, np.nan]]]])
+    coordinates = [("time", [1094376], ">i4"), ("expver", [5, 1], ">i4"), ("latitude", [50.0], ">f8"), ("longitude", [1.0, 2.0, 3.0], ">f8")]
+    variables = [
+        {"name": n, "dims": [n], "dtype": t, "data": np.array(v, dtype=t), "attrs": {"units": HOURS_1900} if n == "time" else {}}
+        for n, v, t in coordinates]
+    variables.append({"name": "t2m", "dims": dims, "dtype": ">f8", "data": values.astype(">f8"), "attrs": {"_FillValue": -1.0e20}})
+    return encode_classic([("time", None), ("expver", 2), ("latitude", 1), ("longitude", 3)], variables, {})
+
+
+def test_final_values_win_over_preliminary_ones(spark, scratch_dir):
+    _write(scratch_dir, "mixed.nc", _mixed_file(["time", "expver", "latitude", "longitude"]))
+    rows = read_netcdf_grid(spark, scratch_dir, ["t2m", "d2m"]).orderBy("longitude").collect()
+    assert [r.t2m for r in rows[:1]] == [10.0] and all(r.d2m is None for r in rows)
+
+
+def test_unknown_layout_is_an_error(spark, scratch_dir):
+    _write(scratch_dir, "odd.nc", _mixed_file(["time", "latitude", "expver", "longitude"]))
+    with pytest.raises(Exception, match="odd.nc: t2m has dimensions"):
+        read_netcdf_grid(spark, scratch_dir, ["t2m"]).collect()

@@ -12,21 +12,21 @@ from gridcast.plans import forecast_jobs, grid_jobs, observation_jobs
 from gridcast.schemas import OBS_MEASURES
 from tests.pww_decode import decode
 
-# Two invented stations over two hours; the frames below are worked out by hand from these rows.
+# Weather made up for the test; the frames below are worked out by hand from these rows.
 SAMPLE = [
-    (dt.datetime(2023, 11, 2, 0), "+58.00-130.00/", 30, 41, 205, 12, 330, 9, 270, 21),
-    (dt.datetime(2023, 11, 2, 0), "+36.25-113.25/", -5, 3, 0, 100, 4, 0, 0, 2),
-    (dt.datetime(2023, 11, 2, 1), "+58.00-130.00/", 31, 40, 99, 50, 101, 8, 359, 20),
-    (dt.datetime(2023, 11, 2, 1), "+36.25-113.25/", -6, 2, 14, 99, 9, 1, 5, 3),
+    (dt.datetime(2019, 5, 6, 21), "+47.00-101.25/", -40, -22, 7, 64, 1, 31, 316, 45),
+    (dt.datetime(2019, 5, 6, 21), "+12.50-071.75/", 68, 88, 612, 27, 401, 14, 83, 19),
+    (dt.datetime(2019, 5, 6, 22), "+12.50-071.75/", 67, 86, 430, 35, 254, 12, 78, 16),
+    (dt.datetime(2019, 5, 6, 22), "+47.00-101.25/", -41, -25, 0, 81, 0, 28, 309, 40),
 ]
 SAMPLE_STATIONS = [
-    ("+36.25-113.25/", 1, 36.25, -113.25, 0, "", ""),
-    ("+58.00-130.00/", 2, 58.0, -130.0, 0, "", ""),
+    ("+12.50-071.75/", 1, 12.5, -71.75, 0, "", ""),
+    ("+47.00-101.25/", 2, 47.0, -101.25, 0, "", ""),
 ]
 # Expected frames: temp, dew, wind, dir, cloud, wind100, global, direct; stations in key order.
 SAMPLE_FRAMES = [
-    "769C" "6E91" "0009" "0036" "640C" "0215" "0029" "0042",
-    "759B" "6D92" "0108" "0147" "6332" "0314" "0213" "0114",
+    "CB5D" "B74B" "0E1F" "103F" "1B40" "132D" "7A01" "5000",
+    "C95A" "B64A" "0C1C" "0F3D" "2351" "1028" "5600" "3200",
 ]
 
 
@@ -52,9 +52,9 @@ def test_sample_fixed_step_golden_bytes(spark, scratch_dir):
     assert d["magic"] == (2001, 8065) and d["version"] == 1 and d["step"] == 3600
     assert (d["times"], d["stations"], d["variables"], d["byte_count"]) == (2, 2, 8, 8)
     assert d["codes"] == [102, 104, 106, 107, 119, 110, 120, 121]
-    assert d["first_day"] == 45232.0 and abs(d["last_day"] - (45232 + 1 / 24)) < 1e-12
-    assert d["box"] == (36.0, 58.0, -130.0, -113.0)
-    assert [r[3] for r in d["records"]] == ["+36.25-113.25/", "+58.00-130.00/"]
+    assert d["first_day"] == 43591.875 and abs(d["last_day"] - (43591.875 + 1 / 24)) < 1e-12
+    assert d["box"] == (12.0, 47.0, -101.0, -71.0)
+    assert [r[3] for r in d["records"]] == ["+12.50-071.75/", "+47.00-101.25/"]
     assert [f.hex().upper() for f in d["frames"]] == SAMPLE_FRAMES
     assert d["rest"] == 0
 
@@ -65,14 +65,14 @@ def test_sample_time_list_golden_bytes(spark, scratch_dir):
     data = open(os.path.join(scratch_dir, "sample.pww"), "rb").read()
     assert len(data) == 208 == report[0]["bytes"]
     d = decode(data)
-    assert d["step"] == 0 and d["time_list"][0] == 45232.0
+    assert d["step"] == 0 and d["time_list"][0] == 43591.875
     assert [f.hex().upper() for f in d["frames"]] == SAMPLE_FRAMES
 
 
 def test_failed_export_leaves_no_file(spark, scratch_dir):
     rows, stations = _sample(spark)
     # A made-up temperature that cannot be stored in a byte.
-    hot = rows.withColumn("temp_f", F.when(F.col("station_id") == "+36.25-113.25/", F.lit(400)).otherwise(F.col("temp_f")))
+    hot = rows.withColumn("temp_f", F.when(F.col("station_id") == "+12.50-071.75/", F.lit(400)).otherwise(F.col("temp_f")))
     report = export_pww(hot, stations, scratch_dir).collect()
     assert not report[0]["ok"] and report[0]["bytes"] is None
     assert "outside" in report[0]["error"]
@@ -83,7 +83,7 @@ def test_repeated_row_and_uneven_times_fail(spark, scratch_dir):
     rows, stations = _sample(spark)
     twice = rows.unionByName(rows.limit(1))
     assert not export_pww(twice, stations, os.path.join(scratch_dir, "a")).collect()[0]["ok"]
-    late = rows.withColumn("time", F.when(F.hour("time") == 1, F.col("time") + F.expr("INTERVAL 1 HOUR")).otherwise(F.col("time")))
+    late = rows.withColumn("time", F.when(F.hour("time") == 22, F.col("time") + F.expr("INTERVAL 1 HOUR")).otherwise(F.col("time")))
     rep = export_pww(late, stations, os.path.join(scratch_dir, "b")).collect()[0]
     assert not rep["ok"] and "3600" in rep["error"]
     rep0 = export_pww(late, stations, os.path.join(scratch_dir, "c"), step_seconds=0).collect()[0]
@@ -155,7 +155,7 @@ def test_grid_months_export(spark, sf001, scratch_dir):
 
 def test_hour_with_unlisted_stations_only_is_a_full_frame_of_gaps(spark, scratch_dir):
     rows, stations = _sample(spark)
-    stray = rows.limit(1).withColumn("time", F.lit("2023-11-02 02:00:00").cast("timestamp")).withColumn(
+    stray = rows.limit(1).withColumn("time", F.lit("2019-05-06 23:00:00").cast("timestamp")).withColumn(
         "station_id", F.lit("+10.00-100.00/"))
     report = export_pww(rows.unionByName(stray), stations, scratch_dir, step_seconds=3600).first()
     assert report["ok"] and (report["times"], report["stations"], report["dropped"]) == (3, 2, 1)

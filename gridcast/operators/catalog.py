@@ -106,6 +106,20 @@ def failed_downloads(files: DataFrame) -> DataFrame:
     )
 
 
+def yearly_inventory(files: DataFrame) -> DataFrame:
+    """Files, empty files, bytes and last change per folder and the year in the file name.
+
+    The year is the first run of four digits that starts with 1, 2 or 3, also
+    inside a longer number; files without one form a row of their own.
+    """
+    parts = file_parts(F.col("path"))
+    year = F.regexp_extract(parts["name"], "[123][0-9]{3}", 0).try_cast("int")
+    return files.groupBy(parts["folder"].alias("folder"), year.alias("year")).agg(
+        F.count(F.lit(1)).alias("files"), F.count_if(F.col("size_bytes") == 0).alias("empty_files"),
+        F.sum("size_bytes").alias("total_bytes"), F.max("modified_at").alias("last_modified"),
+    )
+
+
 def yearly_manifest(files: DataFrame) -> DataFrame:
     """Monthly CSV outputs grouped per calendar year, ordered by month then path."""
     cat = catalog(files)

@@ -306,3 +306,17 @@ def staged_partitions(staged: DataFrame) -> DataFrame:
     return staged.groupBy(*STAGE_KEYS).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct(*POINT).alias("points")
     )
+
+
+def continue_with_forecasts(reanalysis: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """One row per time and station: the reanalysis row, or else that of the latest run.
+
+    Rows are taken whole, so a missing measure is never filled from another
+    source. Older runs fall away before the shuffle, by partial aggregation.
+    """
+    row = ["source", "run_time", *OBS_MEASURES]
+    both = reanalysis.withColumn("source", F.lit("reanalysis")).withColumn("run_time", F.lit(None).cast("timestamp")).unionByName(
+        forecasts.withColumn("source", F.lit("forecast")), allowMissingColumns=True)
+    # "reanalysis" sorts after "forecast", so it wins whatever the run.
+    best = both.groupBy("time", "station_id").agg(F.max_by(F.struct(*row), F.struct("source", "run_time")).alias("row"))
+    return best.select("time", "station_id", "row.*")

@@ -32,19 +32,27 @@ def subset_grid(
     area: Sequence[float] = US_AREA,
     start: str | dt.date = "2024-01",
     end: str | dt.date = "2025-01",
+    hours: Sequence[int] | None = None,
+    variables: Sequence[str] | None = None,
 ) -> DataFrame:
     """Rows inside the box ``[north, west, south, east]`` and months ``start <= month < end``.
 
-    Plain column comparisons against literals, so the scan can skip row
-    groups and files by their statistics.
+    ``hours`` keeps only these hours of the day (UTC), ``variables`` only
+    these measures. Box and months are plain column comparisons against
+    literals, so the scan can skip row groups and files by their statistics.
     """
     north, west, south, east = area
-    return grid.where(
+    rows = grid.where(
         F.col("latitude").between(south, north)
         & F.col("longitude").between(west, east)
         & (F.col("time") >= utc_instant(_month(start)))
         & (F.col("time") < utc_instant(_month(end)))
     )
+    if hours is not None:
+        rows = rows.where(F.hour("time").isin(list(hours)))
+    if variables is not None:
+        rows = rows.select("source_file", *HOUR_CELL, *variables, "ingested_at")
+    return rows
 
 
 def delivery_order() -> Column:

@@ -142,6 +142,18 @@ def fill_observation_gaps(obs: DataFrame) -> DataFrame:
     return filled.select(*obs.columns)
 
 
+def fill_file_gaps(obs: DataFrame, flag_prefix: str) -> DataFrame:
+    """Carry each station's last known value forward into NULL measures within its file.
+
+    Adds a column ``<flag_prefix><measure>`` per measure, true where a NULL
+    got a value. The fill is segmented by day, as in ``fill_observation_gaps``.
+    """
+    return forward_fill(
+        obs, ["file_name", "station_id"], ["time", "line_no"], OBS_MEASURES,
+        segment=F.to_date(F.col("time")), filled_flag_prefix=flag_prefix,
+    )
+
+
 def quantize(obs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The eight unsigned bytes of each row; out-of-range results are NULL and clear ``in_range``."""
     raw = {b: raw_byte(F.col(m), off, div) for b, m, off, div in BYTE_LAYOUT}

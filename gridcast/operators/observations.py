@@ -182,9 +182,8 @@ def approximate_measure_ranges(obs: DataFrame, accuracy: int = 10000) -> DataFra
 
 
 def station_series(obs_source: DataFrame, station_ids: Sequence[str] | None, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Hourly series of the chosen stations over ``[start, end)``."""
-    obs = reanalysis_to_observations(obs_source, start=start, end=end, stations=station_ids)
-    return obs
+    """Hourly series of the chosen stations (all if None) over ``[start, end)``."""
+    return reanalysis_to_observations(obs_source, start=start, end=end, stations=station_ids)
 
 
 def stations_from_grid(grid: DataFrame) -> DataFrame:

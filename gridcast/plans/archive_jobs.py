@@ -36,3 +36,8 @@ def failed_downloads(spark: SparkSession, base: str) -> DataFrame:
 def yearly_manifest(spark: SparkSession, base: str) -> DataFrame:
     """Monthly CSV outputs grouped into an ordered list of files per calendar year."""
     return C.yearly_manifest(read_archive_files(spark, base))
+
+
+def yearly_archive_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """What the archive holds per folder and year: files, empty files, bytes and the last change."""
+    return C.yearly_inventory(read_archive_files(spark, base))

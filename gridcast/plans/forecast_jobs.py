@@ -105,6 +105,14 @@ def forecast_vs_reanalysis(spark: SparkSession, base: str) -> DataFrame:
     return FC.forecast_vs_reanalysis(fobs, robs)
 
 
+def continuous_station_weather(spark: SparkSession, base: str) -> DataFrame:
+    """One hourly series per station: the reanalysis, continued by the newest complete forecast run."""
+    selected = _selected(spark, base)
+    complete = FC.run_completeness(selected).where("complete").select("run_time")
+    forecasts = FC.forecast_observations(FC.assemble_forecast_fields(selected)).join(complete, "run_time", "left_semi")
+    return FC.continue_with_forecasts(reanalysis_to_observations(read_grid(spark, base)), forecasts)
+
+
 def stage_forecast_fields(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Selected fields staged as a table partitioned by run, variable and lead; one row per partition."""
     out = out or run_folder(spark, "stage_forecast_fields")

@@ -77,9 +77,7 @@ def reanalysis_to_observations(spark: SparkSession, base: str) -> DataFrame:
 
 def station_series(spark: SparkSession, base: str) -> DataFrame:
     """Every station's hourly series for July 2024."""
-    return O.reanalysis_to_observations(
-        read_grid(spark, base), start=dt.datetime(2024, 7, 1), end=dt.datetime(2024, 8, 1)
-    )
+    return O.station_series(read_grid(spark, base), None, dt.datetime(2024, 7, 1), dt.datetime(2024, 8, 1))
 
 
 def export_range_violations(spark: SparkSession, base: str) -> DataFrame:

@@ -39,10 +39,16 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with the number of copies that brings the domains to their target shares, without those read 0 times."""
+    """Documents with the number of copies that brings the domains to their target shares, without those read 0 times.
+
+    The domains are learned from all labelled documents. Those that earlier
+    stages kept hold too few of the toxic domain to tell its words from
+    others; they only say how large each domain still is.
+    """
     labels = corpus_jobs.quality_domains(corpus_jobs.table(spark, folder, "labels"))
+    model = mixing.fit_domains(corpus_jobs.table(spark, folder, "documents"), labels)
     present = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
-    _, mixture = mixing.mix_to_targets(docs, present, corpus_jobs.MIX_TARGETS, size=corpus_jobs.MIX_SIZE)
+    _, mixture = mixing.mix_by_model(docs, model.with_shares_of(present), corpus_jobs.MIX_TARGETS, size=corpus_jobs.MIX_SIZE)
     return stage(mixture.apply(docs), "rated").where("copies > 0")
 
 

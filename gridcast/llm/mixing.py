@@ -9,7 +9,7 @@ rates under which the expected tokens of each domain meet their target.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from gridcast.llm.staging import stage
 TOKEN = r"\p{L}+|[^\p{L}\s]{2,}"
 #: Most labelled documents per domain to learn from, and marker tokens to keep per domain.
 SAMPLE_PER_DOMAIN, MARKERS_PER_DOMAIN = 5000, 60
-#: Fewest sampled documents that must hold a marker, and how many times more often its domain must hold it.
+#: Fewest sampled documents of its own domain that must hold a marker, and how many times more often its domain must hold it.
 MARKER_TEXTS, MARKER_LIFT = 8, 4.0
 #: Steps of the fit at most, and the share of all tokens that a target may be missed by; less progress than that ends the fit too.
 STEPS, CLOSE = 40, 0.002
@@ -28,10 +28,11 @@ STEPS, CLOSE = 40, 0.002
 
 @dataclass
 class DomainModel:
-    """Naive Bayes over the marker tokens that a text holds.
+    """Naive Bayes over the marker tokens that a text holds and those that it lacks.
 
-    Per domain: the log of its share, of its texts that hold no marker, and
-    each marker's part.
+    Per domain: the log of its share, of the chance that a text holds no
+    marker, and what each marker found adds. So one stray marker does not
+    outweigh the lack of all the others that its domain's texts hold.
     """
 
     domains: list[str]
@@ -39,14 +40,19 @@ class DomainModel:
     blank: list[float]
     markers: dict[str, list[float]] = field(default_factory=dict)
 
+    def with_shares_of(self, labels: DataFrame, domain_col: str = "domain") -> DomainModel:
+        """The same model for documents whose domains have the shares found in ``labels``."""
+        found = {r[0]: r[1] for r in labels.groupBy(domain_col).count().collect()}
+        sizes = [found.get(d, 0) + 0.5 for d in self.domains]
+        return replace(self, base=[math.log(n / sum(sizes)) for n in sizes])
+
     def add_posterior(self, rows: DataFrame, tokens: str) -> DataFrame:
         """``rows`` with ``posterior``, an array of one probability per domain for the tokens in a column."""
         names = F.array(*[F.lit(m) for m in self.markers]).cast("array<string>")
         scores = []
-        for d, base in enumerate(self.base):
-            empty = F.when(F.size("_found") == 0, self.blank[d]).otherwise(0.0)
+        for d, base in enumerate(map(sum, zip(self.base, self.blank))):
             parts = F.create_map(*[F.lit(x) for m, w in self.markers.items() for x in (m, w[d])])
-            scores.append(F.aggregate("_found", F.lit(base), _plus_part(parts)) + empty if self.markers else F.lit(base))
+            scores.append(F.aggregate("_found", F.lit(base), _plus_part(parts)) if self.markers else F.lit(base))
         odds = F.transform("_scores", lambda s: F.exp(s - F.col("_top")))
         return (
             rows.withColumn("_found", F.array_intersect(tokens, names))
@@ -92,7 +98,8 @@ def fit_domains(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     shares = [((F.col(f"n{i}") + 0.5) / (sampled.get(d, 0) + 1.0)).alias(f"p{i}") for i, d in enumerate(domains)]
     by_token = (
         texts.select("_domain", F.explode("tokens").alias("token")).groupBy("token").agg(*counts)
-        .where(sum(F.col(f"n{i}") for i in range(len(domains))) >= MARKER_TEXTS).select("token", *shares))
+        .where(F.greatest(F.lit(0), *[F.col(f"n{i}") for i in range(len(domains))]) >= MARKER_TEXTS)
+        .select("token", *[f"n{i}" for i in range(len(domains))], *shares))
     by_token = stage(by_token, "domain-tokens")
     markers: dict[str, list[float]] = {}
     for i in range(len(domains)):
@@ -101,14 +108,13 @@ def fit_domains(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
             break
         most = F.greatest(*others) if len(others) > 1 else others[0]
         gain = F.col(f"p{i}") * F.log(F.col(f"p{i}") / most)
-        for r in by_token.where(F.col(f"p{i}") > MARKER_LIFT * most).orderBy(gain.desc(), "token").limit(MARKERS_PER_DOMAIN).collect():
+        own = (F.col(f"n{i}") >= MARKER_TEXTS) & (F.col(f"p{i}") > MARKER_LIFT * most)
+        for r in by_token.where(own).orderBy(gain.desc(), "token").limit(MARKERS_PER_DOMAIN).collect():
             markers[r["token"]] = [r[f"p{j}"] for j in range(len(domains))]
-    names = F.array(*[F.lit(m) for m in markers]).cast("array<string>")
-    blank = {r["_domain"]: r["count"] for r in texts.where(~F.arrays_overlap("tokens", names)).groupBy("_domain").count().collect()}
     return DomainModel(
         domains, [math.log(sizes[d] / total) for d in domains],
-        [math.log((blank.get(d, 0) + 0.5) / (sampled.get(d, 0) + 1.0)) for d in domains],
-        {m: [math.log(p) for p in shares_] for m, shares_ in markers.items()})
+        [sum(math.log(1 - p[i]) for p in markers.values()) for i in range(len(domains))],
+        {m: [math.log(p / (1 - p)) for p in shares_] for m, shares_ in markers.items()})
 
 
 def rate_after(posterior: Column, steps: list[list[float]]) -> Column:
@@ -192,7 +198,12 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
     null text has no tokens and gets its rate from the labels' shares alone.
     Repeated rows get equal rates. Other columns are not read.
     """
-    model = fit_domains(docs, labels, id_col, text_col, domain_col)
+    return mix_by_model(docs, fit_domains(docs, labels, id_col, text_col, domain_col), targets, id_col, text_col, size)
+
+
+def mix_by_model(docs: DataFrame, model: DomainModel, targets: dict[str, float], id_col: str = "doc_id",
+                 text_col: str = "text", size: float = 1.0) -> tuple[DataFrame, Mixture]:
+    """``mix_to_targets`` with a fitted model, for documents of which a domain may be all but gone."""
     wanted = [max(0.0, targets.get(d, 0.0)) for d in model.domains]
     if not sum(wanted):
         raise ValueError(f"no target for any of the domains {model.domains}")

@@ -36,8 +36,9 @@ INLINE = frozenset(
     "time tt u var wbr".split())
 #: Elements that end when one of the same kind begins.
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
-#: Elements that never hold the main text, and names in class, id or role that say the same.
-NOISE_TAGS = frozenset("nav footer aside form button select iframe object dialog head".split())
+#: Elements that never hold the main text, and names in class, id or role that say the same. The names, and forms, may also
+#: stand on a wrapper around the whole page ("no-sidebar").
+NOISE_TAGS = frozenset("nav footer aside header button select iframe object dialog head".split())
 NOISE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsored promo banner menu nav navbar navigation breadcrumb breadcrumbs sidebar "
     "complementary footer contentinfo cookie cookies consent notice popup modal newsletter subscribe share social search "
@@ -45,26 +46,32 @@ NOISE_NAMES = frozenset(
 #: These hold a site's header, unless they stand within an article.
 HEADER_NAMES = frozenset("header masthead".split())
 ARTICLE = frozenset("article main".split())
+#: Elements of running text, by the last part of their path.
+PROSE = re.compile(r"(?:p|h[1-6])(?:\.|$)")
 
 
 def _names(attributes: str) -> list[str]:
     return [w for m in NAMED.finditer(attributes) for w in re.split(r"[\s_-]+", (m[2] or m[3] or m[4] or "").lower()) if w]
 
 
-def blocks(html: str) -> Iterator[tuple[str, str, bool]]:
+def blocks(html: str) -> list[tuple[str, str, bool]]:
     """Blocks of text in page order: path of the element, text, and whether it stands in an article.
 
-    Blocks inside menus, forms, adverts and the like are left out.
+    Blocks inside menus, forms, adverts and the like are left out, unless the
+    element only looks like one and wraps the page's main content.
     """
     html = RAW.sub(" ", html)
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, noise, in an article
+    stack: list[tuple[str, str, int, bool]] = [("", "", 0, False)]  # tag, path, number, in an article
+    elements: list[tuple[int, int]] = [(0, CONTENT)]  # number of the parent, kind
+    marked: list[tuple[str, int]] = []
+    found: list[tuple[str, str, bool, int]] = []
     text: list[str] = []
     at = 0
 
-    def close() -> Iterator[tuple[str, str, bool]]:
-        _, path, noise, article = stack[-1]
-        if text and not noise and (whole := " ".join(unescape("".join(text)).split())):
-            yield path, whole, article
+    def close() -> None:
+        _, path, number, article = stack[-1]
+        if text and (whole := " ".join(unescape("".join(text)).split())):
+            found.append((path, whole, article, number))
         text.clear()
 
     for m in TAG.finditer(html):
@@ -75,7 +82,7 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool]]:
             if tag in ("br", "img"):
                 text.append(" ")
             continue
-        yield from close()
+        close()
         if m[1]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if depth:
@@ -85,14 +92,58 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool]]:
             continue
         if tag in SIBLINGS and stack[-1][0] == tag:
             stack.pop()
-        _, path, noise, article = stack[-1]
+        _, path, parent, article = stack[-1]
         names = _names(m[3]) if m[3] else []
-        article = article or tag in ARTICLE or "main" in names
-        header = not article and (tag == "header" or not HEADER_NAMES.isdisjoint(names))
-        noise = noise or tag in NOISE_TAGS or header or (tag not in ("body", "html") and not NOISE_NAMES.isdisjoint(names))
-        stack.append((tag, f"{path}/{'.'.join([tag, *names])}", noise, article))
+        marks = tag in ARTICLE or "main" in names
+        article = article or marks
+        kind = CONTENT
+        if tag in NOISE_TAGS and not (article and tag == "header"):
+            kind = NOISE
+        elif tag == "form" or not article and not HEADER_NAMES.isdisjoint(names) or (
+                tag not in ("body", "html") and not NOISE_NAMES.isdisjoint(names)):
+            kind = MAYBE_NOISE
+        if marks and (kind == CONTENT or tag == "main"):
+            marked.append((tag, len(elements)))
+        stack.append((tag, f"{path}/{'.'.join([tag, *names])}", len(elements), article))
+        elements.append((parent, kind))
     text.append(html[at:])
-    yield from close()
+    close()
+    return _without_noise(found, elements, marked)
+
+
+#: What an element holds by its tag and names.
+CONTENT, MAYBE_NOISE, NOISE = range(3)
+
+
+def _without_noise(found: list[tuple[str, str, bool, int]], elements: list[tuple[int, int]],
+                   marked: list[tuple[str, int]]) -> list[tuple[str, str, bool]]:
+    """Blocks outside noise. What wraps the main element, the only article or all of the text is not noise."""
+    def left(inner: int = 0) -> list[tuple[str, str, bool]]:
+        wrappers = set()
+        while inner:
+            wrappers.add(inner)
+            inner = elements[inner][0]
+        noise = [False] * len(elements)
+        for i, (parent, kind) in enumerate(elements):
+            noise[i] = noise[parent] or kind == NOISE or kind == MAYBE_NOISE and i not in wrappers
+        return [(path, text, article) for path, text, article, number in found if not noise[number]]
+
+    main = next((number for tag, number in marked if tag == "main"), 0)
+    plain = left(main)
+    if main or any(article for *_, article in plain):
+        return plain
+    if marked:
+        # Comments can be articles too, so the wrapped one must outweigh what stands outside.
+        wrapped = left(marked[0][1])
+        if sum(len(text) for _, text, article in wrapped if article) > sum(len(text) for _, text, _ in plain):
+            return wrapped
+    for number, (_, kind) in enumerate(elements):
+        if plain:
+            break
+        if kind == MAYBE_NOISE:
+            wrapped = left(number)
+            plain = wrapped if any(PROSE.match(path.rpartition("/")[2]) for path, *_ in wrapped) else []
+    return plain
 
 
 def main_text(html: str | None, unimportant: frozenset[str] = frozenset()) -> str:

@@ -4,13 +4,15 @@ The pages of a host are merged into one tree: a node stands for all elements
 with the same path of tags and classes. How much a node matters follows from
 the entropy of what it holds across the site's pages: a menu or notice that
 reads the same everywhere has next to none, text that is new on every page
-has the most. Branches below a limit are cut from each page.
+has the most. Branches below a limit are cut from each page. Copies of a page
+count once: they say nothing about what a site repeats on its other pages.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 from zlib import crc32
 
@@ -46,8 +48,8 @@ NOISE_NAMES = frozenset(
 #: These hold a site's header, unless they stand within an article.
 HEADER_NAMES = frozenset("header masthead".split())
 ARTICLE = frozenset("article main".split())
-#: Elements of running text, by the last part of their path.
-PROSE = re.compile(r"(?:p|h[1-6])(?:\.|$)")
+#: Elements of running text, and those that are never cut as a whole, by the last part of their path.
+PROSE, WHOLE = re.compile(r"(?:p|h[1-6])(?:\.|$)"), r"/(html|body|article|main)(\.[^/]*)?$"
 
 
 def _names(attributes: str) -> list[str]:
@@ -146,12 +148,16 @@ def _without_noise(found: list[tuple[str, str, bool, int]], elements: list[tuple
     return plain
 
 
+def content_blocks(html: str | None) -> list[tuple[str, str]]:
+    """Path and text of the blocks of the article, or of the page if it marks none."""
+    found = blocks(html or "")
+    marked = any(article for *_, article in found)
+    return [(path, text) for path, text, article in found if article or not marked]
+
+
 def main_text(html: str | None, unimportant: frozenset[str] = frozenset()) -> str:
     """Text of the article, or of the page if it marks none, without branches at or below ``unimportant`` paths."""
-    found = list(blocks(html or ""))
-    if any(article for *_, article in found):
-        return "\n\n".join(text for _, text, article in found if article)
-    return "\n\n".join(text for path, text, _ in found if not _below(path, unimportant))
+    return "\n\n".join(text for path, text in content_blocks(html) if not _below(path, unimportant))
 
 
 def _below(path: str, cut: frozenset[str]) -> bool:
@@ -165,34 +171,34 @@ def _below(path: str, cut: frozenset[str]) -> bool:
 def style_tree(pages: DataFrame) -> DataFrame:
     """Unimportant paths per site: rows (``host``, ``paths``) from pages with ``host`` and ``html``.
 
-    A node's contents are counted by hash, first per site, path and content,
-    so a site with most of the pages is summed up where its pages are read.
-    Pages that mark their article say where the content is and are not needed.
+    Pages of a site with the same content count once. A node's contents are
+    counted by hash, first per site, path and content, so a site with most of
+    the pages is summed up where its pages are read.
     """
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-                found = list(blocks(html or ""))
-                if any(article for *_, article in found):
-                    continue
+            pages_, rows = [], []
+            for html in batch["html"].to_pylist():
                 contents: dict[str, int] = {}
-                for path, text, _ in found:
+                found = content_blocks(html)
+                for path, text in found:
                     while path:
                         contents[path] = crc32(text.encode("utf-8", "surrogatepass"), contents.get(path, 0))
                         path = path.rpartition("/")[0]
-                rows += [(host, path, content) for path, content in contents.items()]
-            columns = list(zip(*rows)) or [(), (), ()]
-            kinds = pa.string(), pa.string(), pa.int64()
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["host", "path", "content"])
-
-    contents = pages.select("host", "html").mapInArrow(nodes, "host string, path string, content long")
-    counted = contents.groupBy("host", "path", "content").agg(F.count(F.lit(1)).alias("n"))
+                pages_.append(blake2b(repr(found).encode("utf-8", "surrogatepass"), digest_size=12).digest())
+                rows.append([{"path": path, "content": content} for path, content in contents.items()])
+            kind = pa.list_(pa.struct([("path", pa.string()), ("content", pa.int64())]))
+            yield pa.RecordBatch.from_arrays([batch["host"], pa.array(pages_, pa.binary()), pa.array(rows, kind)], ["host", "page", "nodes"])
+
+    read = pages.select("host", "html").mapInArrow(nodes, "host string, page binary, nodes array<struct<path: string, content: long>>")
+    distinct = read.groupBy("host", "page").agg(F.first("nodes").alias("nodes"))
+    counted = distinct.select("host", F.inline("nodes")).groupBy("host", "path", "content").agg(F.count(F.lit(1)).alias("n"))
     entropy = F.log("pages") - F.col("weighted") / F.col("pages")
     return (
         counted.groupBy("host", "path")
         .agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("weighted"))
         .where(F.col("pages") >= LEAST_PAGES).where(entropy < LEAST_IMPORTANCE * F.log("pages"))
+        .where(~F.col("path").rlike(WHOLE))
         .groupBy("host").agg(F.collect_list("path").alias("paths"))
     )
 

@@ -15,7 +15,7 @@ from gridcast.llm.staging import prepare
 #: Compressed share of a text by its length in bytes: from this length on, the least and the most that pass.
 #: Shorter texts are not judged: the format's own bytes weigh too much.
 BANDS = ((128, 0.30, 1.00), (512, 0.22, 0.80), (2048, 0.18, 0.70), (16_384, 0.12, 0.65))
-#: Size of the fixed chunks in bytes, the band they must keep, and the share that may leave it.
+#: Size of the fixed chunks in bytes (the last one ends with the text and may overlap the one before), the band they must keep, and the share that may leave it.
 CHUNK, CHUNK_BAND, CHUNKS_OUT = 2048, (0.18, 0.70), 0.34
 #: Words below which a text fails, and the percentage of words in repeated windows above which it fails.
 LEAST_WORDS, MOST_REPEATED = 50, 50
@@ -63,7 +63,10 @@ def compression(text: str, coder: zstandard.ZstdCompressor) -> tuple[float | Non
     if band is None:
         return None, None, True
     whole = len(coder.compress(raw)) / len(raw)
-    chunks = [len(coder.compress(raw[i : i + CHUNK])) / CHUNK for i in range(0, len(raw) - CHUNK + 1, CHUNK)]
+    starts = list(range(0, len(raw) - CHUNK + 1, CHUNK))
+    if starts and len(raw) % CHUNK:
+        starts.append(len(raw) - CHUNK)
+    chunks = [len(coder.compress(raw[i : i + CHUNK])) / CHUNK for i in starts]
     out = sum(not CHUNK_BAND[0] <= c <= CHUNK_BAND[1] for c in chunks) / len(chunks) if chunks else 0.0
     return whole, out, band[1] <= whole <= band[2] and out <= CHUNKS_OUT
 

@@ -104,9 +104,10 @@ def write_archives(pages: DataFrame, folder: str, date: str, id_col: str = "page
     first = stage(
         digests.groupBy("sha").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "page-copies")
     revisits = stage(
-        digests.join(first, "sha").where("id != first").select("id", F.col("first").cast("string").alias("refers_to"))
+        digests.join(first, "sha").where("id != first").select("id", "sha", F.col("first").cast("string").alias("refers_to"))
         .distinct(), "page-revisits")
-    rows = source.join(revisits, "id", "left").withColumn("id", F.col("id").cast("string"))
+    # An id may stand for several payloads, of which only some have a copy elsewhere.
+    rows = source.withColumn("sha", F.sha1("html")).join(revisits, ["id", "sha"], "left").withColumn("id", F.col("id").cast("string"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _open(folder)

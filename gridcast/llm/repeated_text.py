@@ -25,7 +25,7 @@ from gridcast.llm.staging import prepare, stage
 GRAM = 32
 #: Bytes that are hashed at a time; longer texts are cut into overlapping pieces.
 PIECE = 1 << 19
-#: Runs with one gram that are compared in one place; more are split by their windows' distance to the gram.
+#: Runs with one gram that are compared in one place; the windows of more are counted by hash all over the cluster.
 HOT_RUNS = 20_000
 #: Windows gathered before they are compared.
 GATHERED = 2_000_000
@@ -61,7 +61,7 @@ def _smallest(keys: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs_of(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one smallest gram: text, first window, number of windows, gram place, gram and run hash."""
+    """Runs of windows with one smallest gram: text, first window, number of windows, gram and run hash."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts])
     starts = np.cumsum(sizes) - sizes
@@ -77,7 +77,7 @@ def runs_of(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     last = np.append(begin[1:], len(text)) - 1
     low, high, place, text = first[begin], first[last], place[begin], text[begin]
     whole = hashes.of(low, high + length) ^ _mixed(((place - low) * 1021 + high - low).astype(np.uint64))
-    return text, low - starts[text], high - low + 1, place - starts[text], grams[place], whole
+    return text, low - starts[text], high - low + 1, grams[place], whole
 
 
 def _pieces(texts: list[bytes], length: int) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
@@ -102,16 +102,16 @@ def _runs(source: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             keys, sizes = batch["key"].to_numpy(), batch["size"].to_numpy()
             for rows, offsets, parts in _pieces(batch["data"].to_pylist(), length):
-                text, low, count, place, gram, whole = runs_of(parts, length)
+                text, low, count, gram, whole = runs_of(parts, length)
                 row, offset = np.array(rows)[text], np.array(offsets)[text]
-                columns = [keys[row], sizes[row], low + offset, count.astype(np.int32), (place - low).astype(np.int32),
-                           gram.view(np.int64), whole.view(np.int64)]
+                columns = [keys[row], sizes[row], low + offset, count.astype(np.int32), gram.view(np.int64),
+                           whole.view(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], _RUN)
 
-    return source.mapInArrow(run, "key long, size long, low long, count int, ahead int, gram long, whole long")
+    return source.mapInArrow(run, "key long, size long, low long, count int, gram long, whole long")
 
 
-_RUN = ["key", "size", "low", "count", "ahead", "gram", "whole"]
+_RUN = ["key", "size", "low", "count", "gram", "whole"]
 
 
 def _repeated_windows(slices: DataFrame, length: int) -> DataFrame:
@@ -137,19 +137,52 @@ def _repeated_windows(slices: DataFrame, length: int) -> DataFrame:
         rows, windows, group = [], 0, None
         for batch in batches:
             for row in batch.to_pylist():
-                if windows > GATHERED and (row["gram"], row["part"]) != group:
+                if windows > GATHERED and row["gram"] != group:
                     yield compare(rows)
                     rows, windows = [], 0
-                group = row["gram"], row["part"]
+                group = row["gram"]
                 rows.append(row)
                 windows += len(row["data"]) - length + 1
         if rows:
             yield compare(rows)
 
-    placed = slices.repartition("gram", "part").sortWithinPartitions("gram", "part")
+    placed = slices.repartition("gram").sortWithinPartitions("gram")
     return placed.mapInArrow(run, "key long, size long, start long, end long")
 
 
+def _counted_windows(slices: DataFrame, length: int) -> DataFrame:
+    """The spans of ``_repeated_windows`` for grams with any number of slices, from a count by gram and window.
+
+    No task gathers the slices of a gram: equal windows are counted where they
+    are read before their counts meet.
+    """
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                data = np.frombuffer(row["data"], np.uint8)
+                at = np.arange(len(data) - length + 1)
+                same = [np.full(len(at), row[c], np.int64) for c in ("key", "size", "gram")]
+                columns = [*same, at + row["low"], Hashes(data).of(at, at + length).view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "size", "gram", "start", "window"])
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, size, start = (batch[c].to_numpy() for c in ("key", "size", "start"))
+            begins = np.ones(len(key), bool)
+            begins[1:] = (np.diff(key) != 0) | (np.diff(size) != 0) | (np.diff(start) != 1)
+            begin = np.flatnonzero(begins)
+            last = np.append(begin[1:], len(key))[: len(begin)] - 1
+            columns = [key[begin], size[begin], start[begin], start[last] + length]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "size", "start", "end"])
+
+    windows = slices.mapInArrow(hashed, "key long, size long, gram long, start long, window long")
+    again = stage(
+        windows.groupBy("gram", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram", "window"), "common-windows")
+    found = windows.join(again, ["gram", "window"], "left_semi").select("key", "size", "start")
+    return found.repartition("key", "size").sortWithinPartitions("key", "size", "start").mapInArrow(
+        merged, "key long, size long, start long, end long")
+
+
 def _release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps: it does so when their plans are collected."""
     gc.collect()
@@ -173,26 +206,22 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
     mixed = shared.where("not alike")
     classes = stage(
         mixed.groupBy("gram", "whole").agg(
-            F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "size", "low", "count", "ahead")).alias("one")),
+            F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "size", "low", "count")).alias("one")),
         "run-classes")
     whole = shared.where("alike").select("key", "size", "low", "count").unionByName(
         mixed.join(classes.where("n > 1").select("gram", "whole"), ["gram", "whole"]).select("key", "size", "low", "count"))
     whole = whole.select("key", "size", F.col("low").alias("start"), (F.col("low") + F.col("count") + length - 1).alias("end"))
 
-    parts = classes.groupBy("gram").agg(
-        F.least(F.ceil(F.count(F.lit(1)) / HOT_RUNS), F.lit(length - GRAM + 1)).cast("int").alias("parts"))
-    single = classes.join(stage(parts, "gram-sizes"), "gram").select("gram", "parts", "one.*")
-    wanted = single.groupBy("key", "size").agg(F.collect_list(F.struct("gram", "parts", "low", "count", "ahead")).alias("runs"))
-    width = F.ceil(F.lit(length - GRAM + 1) / F.col("r.parts"))
-    pieces = (
+    sizes = classes.groupBy("gram").agg((F.count(F.lit(1)) > HOT_RUNS).alias("hot"))
+    single = classes.join(stage(sizes, "gram-sizes"), "gram").select("gram", "hot", "one.*")
+    wanted = single.groupBy("key", "size").agg(F.collect_list(F.struct("gram", "hot", "low", "count")).alias("runs"))
+    slices = stage(
         texts.join(wanted, ["key", "size"]).select("key", "size", "data", F.explode("runs").alias("r"))
-        .select("key", "size", "data", "r", width.alias("width"), F.explode(F.sequence(F.lit(0), F.col("r.parts") - 1)).alias("part"))
-        .withColumn("first", F.greatest(F.lit(0), F.col("r.ahead") - (F.col("part") + 1) * F.col("width") + 1))
-        .withColumn("last", F.least(F.col("r.count") - 1, F.col("r.ahead") - F.col("part") * F.col("width")))
-        .where("first <= last")
-        .select("key", "size", "r.gram", "part", (F.col("r.low") + F.col("first")).alias("low"), F.substring(
-            "data", (F.col("r.low") + F.col("first") + 1).cast("int"), (F.col("last") - F.col("first") + length).cast("int")).alias("data")))
-    again = stage(_repeated_windows(pieces, length), "repeated-windows")
+        .select("key", "size", "r.gram", "r.hot", "r.low", F.substring(
+            "data", (F.col("r.low") + 1).cast("int"), (F.col("r.count") - 1 + length).cast("int")).alias("data")), "run-slices")
+    again = stage(
+        _repeated_windows(slices.where("not hot"), length).unionByName(_counted_windows(slices.where("hot"), length)),
+        "repeated-windows")
     _release_shuffles(spark)
     return whole.unionByName(again)
 

@@ -45,6 +45,26 @@ def test_matches_brute_force(spark, monkeypatch, hot):
     assert [rows[i] for i in range(len(texts))] == expected
 
 
+def test_no_task_gathers_a_passage_with_many_contexts(spark, monkeypatch):
+    gathered, compare = [], repeated_text._repeated_windows
+
+    def watched(slices, length):
+        place = [c for c in slices.columns if c in ("gram", "part")]
+        gathered.append(max([r["count"] for r in slices.groupBy(*place).count().collect()], default=0))
+        return compare(slices, length)
+
+    monkeypatch.setattr(repeated_text, "HOT_RUNS", 10)
+    monkeypatch.setattr(repeated_text, "_repeated_windows", watched)
+    rng = random.Random(6)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    shared = text(90)
+    texts = [text(60) + shared + text(60) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeated_text.remove_repeats(docs, length=70).collect()}
+    assert [got[i] for i in range(200)] == brute([t.encode() for t in texts], 70)
+    assert max(gathered) <= 10
+
+
 def test_texts_longer_than_a_piece_and_repeated_rows(spark, monkeypatch):
     monkeypatch.setattr(repeated_text, "PIECE", 500)
     texts = corpus()

@@ -8,10 +8,13 @@ applies one operator to a whole table and returns its result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm import (
+    collocations,
     decontamination,
     mixing,
     near_duplicates,
@@ -20,6 +23,7 @@ from gridcast.llm import (
     quality_rules,
     repeated_text,
     secret_scan,
+    sequence_packing,
     toxicity,
     warc_archive,
 )
@@ -135,3 +139,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     texts = page_text.extract_main_text(table(spark, folder, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of 2,048 ids."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = sequence_packing.token_pieces(table(spark, folder, "documents"), vocabulary, capacity=2048)
+    return sequence_packing.pack(
+        pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity=2048)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most."""
+    return collocations.mine_collocations(table(spark, folder, "documents"), least=30, top=2000)

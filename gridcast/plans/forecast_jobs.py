@@ -92,16 +92,20 @@ def export_forecast_pww(spark: SparkSession, base: str, out: str | None = None)
 def forecast_vs_reanalysis(spark: SparkSession, base: str) -> DataFrame:
     """Forecast skill by lead hour and measure, against the reanalysis at the same hour and station.
 
-    The forecasts' valid-time span (one small aggregate) bounds the
+    The valid-time span of the selected fields (one small aggregate) bounds the
     reanalysis scan, so only the months the forecasts cover are converted.
     """
-    fobs = FC.forecast_observations(FC.assemble_forecast_fields(_selected(spark, base)))
-    span = fobs.agg(F.min("time").alias("lo"), F.max("time").alias("hi")).first()
+    selected = _selected(spark, base)
+    fobs = FC.forecast_observations(FC.assemble_forecast_fields(selected))
+    # As numbers: collected timestamps would come in the zone of the calling process.
+    micros = F.unix_micros("valid_time")
+    first, last = selected.agg(F.min(micros), F.max(micros)).first()
     grid = read_grid(spark, base)
-    if span is None or span["lo"] is None:
+    if first is None:
         robs = reanalysis_to_observations(grid.limit(0))
     else:
-        robs = reanalysis_to_observations(grid, start=span["lo"], end=span["hi"] + dt.timedelta(hours=1))
+        start, end = (dt.datetime.fromtimestamp(m // 1_000_000, dt.timezone.utc) for m in (first, last))
+        robs = reanalysis_to_observations(grid, start=start, end=end + dt.timedelta(hours=1))
     return FC.forecast_vs_reanalysis(fobs, robs)
 
 

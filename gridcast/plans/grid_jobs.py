@@ -11,7 +11,9 @@ from gridcast.operators import backfill as BF
 from gridcast.operators import grid as G
 from gridcast.operators import observations as O
 from gridcast.operators.export import FIXED_STEP, export_pww
+from gridcast.operators.nearest import nearest_cells
 from gridcast.operators.stations import station_table
+from gridcast.schemas import OBS_MEASURES
 from gridcast.session import run_folder
 from gridcast.sources.tables import read_grid, read_stations
 from pyspark.sql import functions as F
@@ -111,6 +113,16 @@ def station_elevation_check(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def listed_station_weather(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly weather of every listed station, taken from its nearest grid cell."""
+    grid = read_grid(spark, base)
+    path = os.path.join(run_folder(spark, "listed_station_weather"), "cells")
+    grid.select(*G.CELL).distinct().write.parquet(path)
+    nearest = nearest_cells(station_table(read_stations(spark, base)), spark.read.parquet(path))
+    weather = O.reanalysis_to_observations(grid, keep_cell=True).withColumnRenamed("station_id", "cell_id")
+    return nearest.join(weather, G.CELL).select("time", "station_id", "cell_id", "distance_m", *OBS_MEASURES)
+
+
 def grid_to_pww(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """One fixed-step PWW file per calendar month of the grid, for the listed stations."""
     out = out or run_folder(spark, "grid_to_pww")

@@ -24,11 +24,12 @@ from gridcast.operators.observations import reanalysis_to_observations
 from gridcast.operators.ordering import ordinal
 from gridcast.schemas import CSV_HEADER, OBS_MEASURES
 from gridcast.sources import files
+from gridcast.sources.netcdf import grid_file_hours, read_netcdf_grid
 
 STATS = "_stats"
 # The side table of published months; the partition column is read as text.
 STATS_SCHEMA = "period date, rows long, stations long, first_time timestamp, last_time timestamp, stem string"
-GAPS = "_gaps"
+GAPS, SOURCES = "_gaps", "_sources"
 
 
 def csv_columns(obs: DataFrame, blank_time: Column | None = None) -> list[Column]:
@@ -55,11 +56,15 @@ def _month_ranges(months: list[dt.date]) -> list[tuple[dt.datetime, dt.datetime]
 
 
 def in_months(months: list[dt.date]) -> Column:
-    """A predicate on ``time`` selecting the given months, as plain ranges the scan can use."""
+    """A predicate on ``time`` selecting the given months, as plain ranges the scan can use.
+
+    The span of all of them comes first, for sources that take only single comparisons.
+    """
+    ranges, time = _month_ranges(months), F.col("time")
     cond = F.lit(False)
-    for start, end in _month_ranges(months):
-        cond = cond | ((F.col("time") >= utc_instant(start)) & (F.col("time") < utc_instant(end)))
-    return cond
+    for start, end in ranges:
+        cond = cond | ((time >= utc_instant(start)) & (time < utc_instant(end)))
+    return (time >= utc_instant(ranges[0][0])) & (time < utc_instant(ranges[-1][1])) & cond if ranges else cond
 
 
 def missing_months(months: list[dt.date]) -> list[dt.date]:
@@ -87,23 +92,31 @@ def _stats_of(obs: DataFrame) -> DataFrame:
     )
 
 
-def backfill(spark: SparkSession, grid: DataFrame, out_dir: str, fmt: str = "csv") -> DataFrame:
+def months_of(rows: DataFrame) -> list[dt.date]:
+    """The calendar months that ``time`` falls in."""
+    return [r["period"] for r in rows.select(month_start(F.col("time")).alias("period")).distinct().collect()]
+
+
+def backfill(spark: SparkSession, grid: DataFrame, out_dir: str, fmt: str = "csv", months: list[dt.date] | None = None) -> DataFrame:
     """Write every missing month of ``grid`` to ``out_dir`` and report every month present.
 
-    Report columns: period, stem, rows, stations, first_time, last_time and
-    written (true if this run wrote the month's file).
+    ``months`` names the months of ``grid`` where they are known without
+    reading it. One run at a time may write to ``out_dir``: a run takes over the
+    staging folder that a stopped one left. Report columns: period, stem,
+    rows, stations, first_time, last_time and written (true if this run wrote
+    the month's file).
     """
     ext = "." + fmt
-    present = [r["period"] for r in grid.select(month_start(F.col("time")).alias("period")).distinct().collect()]
+    present = months_of(grid) if months is None else months
     done = {n[: -len(ext)] for n in files.list_names(spark, out_dir, ext)}
     pending = sorted(m for m in present if m.strftime("%Y%m") not in done)
     stats_path = os.path.join(out_dir, STATS)
 
     if pending:
-        staging = files.staging_folder(out_dir)
+        staging = os.path.join(out_dir, "_incoming", "backfill")
         obs = reanalysis_to_observations(grid.where(in_months(pending)))
         rows_path = os.path.join(staging, "rows")
-        obs.withColumn("stem", F.date_format("time", "yyyyMM")).write.parquet(rows_path)
+        obs.withColumn("stem", F.date_format("time", "yyyyMM")).write.mode("overwrite").parquet(rows_path)
         staged = spark.read.parquet(rows_path)
         _stats_of(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "stem"
@@ -150,6 +163,22 @@ def backfill(spark: SparkSession, grid: DataFrame, out_dir: str, fmt: str = "csv
     )
 
 
+def convert_grid_files(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Convert the NetCDF grid files under ``path`` to one observation CSV per month, as ``backfill`` does.
+
+    Months come from the times in the files, whatever the files are called,
+    and only files with hours of missing months are read beyond their heads.
+    Where files overlap, the one written last counts. ``_sources`` under
+    ``out_dir`` lists the files that each month draws on.
+    """
+    hours = grid_file_hours(spark, path)
+    by_month = hours.groupBy(month_start(F.col("time")).alias("period"), "path", "ingested_at").agg(F.count(F.lit(1)).alias("hours"))
+    by_month.write.mode("overwrite").parquet(os.path.join(out_dir, SOURCES))
+    sources = spark.read.parquet(os.path.join(out_dir, SOURCES))
+    months = [r["period"] for r in sources.select("period").distinct().collect()]
+    return backfill(spark, read_netcdf_grid(spark, path, arrival=True, written_only=True), out_dir, months=months)
+
+
 def read_monthly(spark: SparkSession, out_dir: str, stems: list[str], fmt: str = "csv") -> DataFrame:
     """The observation rows of the given monthly files, with ``stem``."""
     paths = [os.path.join(out_dir, f"{s}.{fmt}") for s in stems]

@@ -12,9 +12,11 @@ from gridcast.operators import grid as G
 from gridcast.operators import observations as O
 from gridcast.operators.export import FIXED_STEP, export_pww
 from gridcast.operators.nearest import nearest_cells
+from gridcast.operators.requests import serve_requests
 from gridcast.operators.stations import station_table
 from gridcast.schemas import OBS_MEASURES
 from gridcast.session import run_folder
+from gridcast.sources.pww import read_pww
 from gridcast.sources.tables import read_grid, read_stations
 from pyspark.sql import functions as F
 
@@ -136,6 +138,18 @@ def grid_to_pww(spark: SparkSession, base: str, out: str | None = None) -> DataF
     )
 
 
+def serve_grid_requests(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The US in 2024 and six-hourly temperature and sunshine of North America since 2021, as grid files."""
+    return serve_requests(spark, read_grid(spark, base), out or run_folder(spark, "serve_grid_requests"))
+
+
+def pww_to_observations(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The monthly PWW files of the grid, read back as hourly observations."""
+    out = out or run_folder(spark, "pww_to_observations")
+    grid_to_pww(spark, base, out)
+    return read_pww(spark, out)
+
+
 def backfill_archive(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Every month of the grid as one observation CSV, skipping months already written."""
     out = out or run_folder(spark, "backfill_archive")

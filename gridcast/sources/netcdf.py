@@ -16,7 +16,9 @@ is needed. The reader:
 * converts the time coordinate from its CF units (``hours since
   1900-01-01 00:00:00``, also seconds, minutes or days) to timestamps;
 * yields one Arrow record batch per time step, so rows never pass through
-  Python one by one and a task holds one step's arrays at a time.
+  Python one by one and a task holds one step's arrays at a time;
+* takes comparisons of time and coordinates from the query: it plans no task for
+  other times and reads only the stretch of cells that holds the box.
 
 A variable absent from a file (``z`` in older downloads, say) reads as NULL.
 HDF5-based NetCDF-4 files and the CDF-5 variant are rejected with a clear
@@ -28,15 +30,27 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import operator
 import os
 import re
 import struct
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    EqualTo,
+    GreaterThan,
+    GreaterThanOrEqual,
+    InputPartition,
+    LessThan,
+    LessThanOrEqual,
+)
 
 from gridcast.schemas import GRID_MEASURES
 from gridcast.session import configure, ship_package
@@ -295,70 +309,140 @@ def list_files(path: str) -> list[str]:
     return sorted(glob.glob(path))
 
 
-def grid_schema(variables: list[str]) -> T.StructType:
+def grid_schema(variables: list[str], arrival: bool = False) -> T.StructType:
     return T.StructType([
         T.StructField("source_file", T.StringType()), T.StructField("time", T.TimestampType()),
         T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
         *[T.StructField(v, T.DoubleType()) for v in variables],
+        *[T.StructField("ingested_at", T.TimestampType())] * arrival,
     ])
 
 
+#: Comparisons that the reader takes from a query.
+COMPARISONS = {
+    EqualTo: operator.eq, GreaterThan: operator.gt, GreaterThanOrEqual: operator.ge, LessThan: operator.lt, LessThanOrEqual: operator.le,
+}
+
+
+def _times(fh, header: Header, path: str) -> np.ndarray:
+    """All times of a file in microseconds since 1970."""
+    tvar = _find(header, TIME_NAMES)
+    if tvar is None:
+        raise ValueError(f"{path}: no time coordinate variable")
+    steps = _dim_length(header, tvar.dims[0])
+    values, _ = unpack(_read_steps(fh, header, tvar, 0, steps)[:, 0] if steps else np.zeros(0), tvar.attrs)
+    return time_micros(values, str(tvar.attrs.get("units", "")))
+
+
+def _read_cells(fh, header: Header, v: Variable, t: int, cells: int, first: int, stop: int) -> np.ndarray:
+    """Raw values of the cells ``first <= cell < stop`` at step ``t``, a row per version of the values."""
+    itemsize = np.dtype(v.dtype).itemsize
+    versions = int(np.prod([_dim_length(header, d) for d in v.dims[1:]], dtype=np.int64)) // cells
+    start = v.begin + t * (header.record_size if _is_record(header, v) else versions * cells * itemsize)
+    out = np.empty((versions, stop - first), v.dtype)
+    for i in range(versions):
+        fh.seek(start + (i * cells + first) * itemsize)
+        out[i] = np.frombuffer(fh.read((stop - first) * itemsize), v.dtype)
+    return out
+
+
+def _arrival(path: str) -> int:
+    """When a file was last written, in microseconds since 1970."""
+    return os.stat(path).st_mtime_ns // 1000
+
+
 class NetCDFGridReader(DataSourceReader):
-    def __init__(self, options: dict, variables: list[str]):
+    def __init__(self, options: dict, variables: list[str], arrival: bool):
         self.path = options["path"]
-        self.variables = variables
+        self.variables, self.arrival = variables, arrival
+        self.written_only = options.get("writtenOnly") == "true"
         self.times_per_partition = int(options.get("timesPerPartition", TIMES_PER_PARTITION))
+        self.asked: list[tuple] = []
+
+    def pushFilters(self, filters):
+        """Note comparisons of time and place; Spark still applies every filter to the rows."""
+        for f in filters:
+            if type(f) in COMPARISONS and f.attribute[0] in ("time", "latitude", "longitude"):
+                value = f.value
+                if isinstance(value, dt.datetime):
+                    value = (value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+                self.asked.append((f.attribute[0], COMPARISONS[type(f)], value))
+            yield f
+
+    def _wanted(self, **columns: np.ndarray) -> np.ndarray:
+        """Places of the values that pass what the query asks of these columns."""
+        keep = np.ones(len(next(iter(columns.values()))), bool)
+        for name, compare, value in self.asked:
+            if name in columns:
+                keep &= compare(columns[name], value)
+        return np.flatnonzero(keep)
 
     def partitions(self):
         slabs = []
         for f in list_files(self.path):
-            header = _read_header(f)
-            tvar = _find(header, TIME_NAMES)
-            if tvar is None:
-                raise ValueError(f"{f}: no time coordinate variable")
-            steps = _dim_length(header, tvar.dims[0])
-            for t0 in range(0, steps, self.times_per_partition):
-                slabs.append(FileSlab(f, t0, min(steps, t0 + self.times_per_partition)))
+            with open(f, "rb") as fh:
+                steps = self._wanted(time=_times(fh, _read_header(f), f))
+            # Wanted steps that follow on each other are read together.
+            for run in np.split(steps, np.flatnonzero(np.diff(steps) != 1) + 1):
+                for i in range(0, len(run), self.times_per_partition):
+                    part = run[i : i + self.times_per_partition]
+                    slabs.append(FileSlab(f, int(part[0]), int(part[-1]) + 1))
         return slabs
 
-    def read(self, partition: FileSlab):
-        """One Arrow batch per time step of the slab, so a task holds one step's arrays at a time."""
-        import pyarrow as pa
+    def read(self, partition: FileSlab | None):
+        """One Arrow batch per time step of the slab, so a task holds one step's arrays at a time.
 
+        If there is nothing to read, Spark still asks once, for None.
+        """
+        if partition is None:
+            return
         header = _read_header(partition.path)
         name = os.path.basename(partition.path)
         with open(partition.path, "rb") as fh:
             tvar, layout, cell_lat, cell_lon = _coordinates(fh, header, partition.path)
-            times, _ = unpack(_read_steps(fh, header, tvar, partition.first, partition.stop)[:, 0], tvar.attrs)
-            micros = time_micros(times, str(tvar.attrs.get("units", "")))
-            cells = len(cell_lat)
-            lat, lon = pa.array(cell_lat, pa.float64()), pa.array(cell_lon, pa.float64())
-            names = pa.array([name] * cells, pa.string())
+            micros = _times(fh, header, partition.path)
             measures = {v: var for v in self.variables if (var := header.variables.get(v)) is not None}
             versions = {v: _versions(fh, header, var, tvar, layout, partition.path) for v, var in measures.items()}
-            for k, t in enumerate(range(partition.first, partition.stop)):
+            inside = self._wanted(latitude=cell_lat, longitude=cell_lon)
+            if not len(inside):
+                return
+            first, stop = int(inside[0]), int(inside[-1]) + 1
+            cells = stop - first
+            lat, lon = pa.array(cell_lat[first:stop], pa.float64()), pa.array(cell_lon[first:stop], pa.float64())
+            names = pa.array([name] * cells, pa.string())
+            for t in range(partition.first, partition.stop):
                 columns = {
                     "source_file": names,
-                    "time": pa.array(np.full(cells, micros[k]), pa.timestamp("us", tz="UTC")),
+                    "time": pa.array(np.full(cells, micros[t]), pa.timestamp("us", tz="UTC")),
                     "latitude": lat,
                     "longitude": lon,
                 }
+                written = np.zeros(cells, bool)
                 for v in self.variables:
                     var = measures.get(v)
                     if var is None:
                         columns[v] = pa.nulls(cells, pa.float64())
                         continue
-                    values, missing = unpack(_read_steps(fh, header, var, t, t + 1)[0], var.attrs)
-                    values, missing = values.reshape(-1, cells), np.asarray(missing).reshape(-1, cells)
+                    raw = _read_cells(fh, header, var, t, len(cell_lat), first, stop)
+                    values, missing = unpack(raw, var.attrs)
+                    written |= (raw != var.attrs["_FillValue"]).any(axis=0) if "_FillValue" in var.attrs else True
                     final, gone = values[versions[v][0]], missing[versions[v][0]]
                     for version in versions[v][1:]:
                         final, gone = np.where(gone, values[version], final), gone & missing[version]
                     columns[v] = pa.array(final, pa.float64(), mask=gone)
-                yield pa.RecordBatch.from_pydict(columns)
+                if self.arrival:
+                    columns["ingested_at"] = pa.array(np.full(cells, _arrival(partition.path)), pa.timestamp("us", tz="UTC"))
+                batch = pa.RecordBatch.from_pydict(columns)
+                yield batch.filter(pa.array(written)) if self.written_only else batch
 
 
 class NetCDFGridSource(DataSource):
-    """``spark.read.format("netcdf_classic").load(path)``; option ``variables`` (comma list)."""
+    """``spark.read.format("netcdf_classic").load(path)``.
+
+    Options: ``variables`` (comma list), ``arrival`` (``true`` adds
+    ``ingested_at``, when the file was written) and ``writtenOnly`` (``true``
+    leaves out cells of which an hour holds nothing but fill values).
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -369,20 +453,47 @@ class NetCDFGridSource(DataSource):
         return [v.strip() for v in given.split(",") if v.strip()] if given else list(GRID_MEASURES)
 
     def schema(self):
-        return grid_schema(self._variables())
+        return grid_schema(self._variables(), self.options.get("arrival") == "true")
 
     def reader(self, schema: T.StructType):
-        return NetCDFGridReader(self.options, self._variables())
+        return NetCDFGridReader(self.options, self._variables(), self.options.get("arrival") == "true")
 
 
 def read_netcdf_grid(
-    spark: SparkSession, path: str, variables: list[str] | None = None, times_per_partition: int = TIMES_PER_PARTITION
+    spark: SparkSession, path: str, variables: list[str] | None = None, times_per_partition: int = TIMES_PER_PARTITION,
+    arrival: bool = False, written_only: bool = False,
 ) -> DataFrame:
-    """Flatten the classic NetCDF grid files under ``path`` to one row per file, time and cell."""
+    """Flatten the classic NetCDF grid files under ``path`` to one row per file, time and cell.
+
+    ``path`` is a file, a folder or a glob. ``arrival`` adds ``ingested_at``,
+    when a file was written. ``written_only`` leaves out cells of which an hour
+    holds nothing but fill values.
+    """
     configure(spark)
     ship_package(spark)
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(NetCDFGridSource)
     reader = spark.read.format(FORMAT_NAME).option("timesPerPartition", times_per_partition)
+    reader = reader.option("arrival", str(arrival).lower()).option("writtenOnly", str(written_only).lower())
     if variables is not None:
         reader = reader.option("variables", ",".join(variables))
     return reader.load(path)
+
+
+def grid_file_hours(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file and time (``path``, ``source_file``, ``ingested_at``, ``time``), from the heads of the files."""
+    configure(spark)
+    ship_package(spark)
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for f in batch["path"].to_pylist():
+                with open(f, "rb") as fh:
+                    times = _times(fh, _read_header(f), f)
+                stamps = [pa.array(t, pa.timestamp("us", tz="UTC")) for t in (np.full(len(times), _arrival(f)), times)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([f] * len(times)), pa.array([os.path.basename(f)] * len(times)), *stamps],
+                    ["path", "source_file", "ingested_at", "time"])
+
+    files = spark.createDataFrame([(f,) for f in list_files(path)], "path string")
+    return files.mapInArrow(look, "path string, source_file string, ingested_at timestamp, time timestamp")

@@ -1,17 +1,24 @@
 """Main text of web pages, with a style tree per site to tell content from template.
 
 The pages of a host are merged into one tree: a node stands for all elements
-with the same path of tags and classes. How much a node matters follows from
-the entropy of what it holds across the site's pages: a menu or notice that
-reads the same everywhere has next to none, text that is new on every page
-has the most. Branches below a limit are cut from each page. Copies of a page
-count once: they say nothing about what a site repeats on its other pages.
+with the same path of tags and classes, menus and notices included. How much
+a node matters follows from the entropy of its text and of its markup across
+the site's pages: a box that reads the same everywhere has next to none, a story
+that is new on every page has the most. Branches below a limit are cut from
+each page. Copies of a page count once: they say nothing about what a site
+repeats on its other pages.
+
+Some elements say themselves that they hold no main text (``nav``, ``footer``,
+or a container named ``comments``). They go whatever the tree says, as a site
+of few pages has no tree to speak of. Headings, paragraphs and list items are
+never judged by their names.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from hashlib import blake2b
 from html import unescape
 from zlib import crc32
@@ -22,23 +29,27 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.staging import prepare, stage
 
-#: Entropy of a node's contents, as a share of the most possible, below which its branch is cut.
-LEAST_IMPORTANCE = 0.5
+#: Importance below which a branch is cut, and how much of it text and markup make up.
+LEAST_IMPORTANCE, TEXT_WEIGHT, MARKUP_WEIGHT = 0.4, 0.75, 0.25
 #: Pages of a site that must hold a node before its entropy says anything.
 LEAST_PAGES = 5
 
-#: Elements whose source is not text.
-RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|textarea|title|svg|noscript)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
-TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""")
+MARKUP = re.compile(r"<(?:(/?)([a-zA-Z][^\s/>]*)|[!?/])")
+TAG_PART = re.compile(r"""=\s*(["'])|>""")
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup "
     "time tt u var wbr".split())
+#: Elements whose source is not text, and those of them that go on to the end of the page if nothing ends them.
+RAW, ENDLESS = frozenset("script style template textarea title svg noscript".split()), frozenset("script style textarea title".split())
 #: Elements that end when one of the same kind begins.
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
-#: Elements that never hold the main text, and names in class, id or role that say the same. The names, and forms, may also
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements of running text.
+PROSE = HEADINGS | frozenset("p li dt dd td th blockquote pre figcaption caption address summary".split())
+#: Elements that never hold the main text, and names of containers that say the same. The names, and forms, may also
 #: stand on a wrapper around the whole page ("no-sidebar").
 NOISE_TAGS = frozenset("nav footer aside header button select iframe object dialog head".split())
 NOISE_NAMES = frozenset(
@@ -48,157 +59,250 @@ NOISE_NAMES = frozenset(
 #: These hold a site's header, unless they stand within an article.
 HEADER_NAMES = frozenset("header masthead".split())
 ARTICLE = frozenset("article main".split())
-#: Elements of running text, and those that are never cut as a whole, by the last part of their path.
-PROSE, WHOLE = re.compile(r"(?:p|h[1-6])(?:\.|$)"), r"/(html|body|article|main)(\.[^/]*)?$"
+#: Elements that are never cut as a whole.
+WHOLE = frozenset("html body article main".split())
+
+#: What an element holds by its tag and names.
+CONTENT, MAYBE_NOISE, NOISE = range(3)
 
 
-def _names(attributes: str) -> list[str]:
-    return [w for m in NAMED.finditer(attributes) for w in re.split(r"[\s_-]+", (m[2] or m[3] or m[4] or "").lower()) if w]
+def _tag_end(html: str, at: int, unquoted: set[str]) -> int:
+    """Where the tag ends whose name ends at ``at``, or -1; ``unquoted`` collects quote marks that don't occur any more."""
+    while part := TAG_PART.search(html, at):
+        at = part.end()
+        if part[1] is None:
+            return at
+        closing = -1 if part[1] in unquoted else html.find(part[1], at)
+        if closing < 0:
+            unquoted.add(part[1])
+        else:
+            at = closing + 1
+    return -1
 
 
-def blocks(html: str) -> list[tuple[str, str, bool]]:
-    """Blocks of text in page order: path of the element, text, and whether it stands in an article.
+def _tokens(html: str) -> Iterator[tuple[str, str, str, str]]:
+    """Text, and the tag after it: slash, name, attributes. Every character is looked at a few times at most.
 
-    Blocks inside menus, forms, adverts and the like are left out, unless the
-    element only looks like one and wraps the page's main content.
+    A tag or comment that nothing ends takes the rest of the page with it, as in browsers.
     """
-    html = RAW.sub(" ", html)
-    stack: list[tuple[str, str, int, bool]] = [("", "", 0, False)]  # tag, path, number, in an article
-    elements: list[tuple[int, int]] = [(0, CONTENT)]  # number of the parent, kind
-    marked: list[tuple[str, int]] = []
-    found: list[tuple[str, str, bool, int]] = []
-    text: list[str] = []
-    at = 0
+    begin, at, unquoted, unended = 0, 0, set(), set()
+    while m := MARKUP.search(html, at):
+        start = m.start()
+        if m[2] is None:
+            comment = html.startswith("<!--", start)
+            end = html.find("-->" if comment else ">", start + 2)
+            yield html[begin:start], "", "", ""
+            if end < 0:
+                return
+            begin = at = end + (3 if comment else 1)
+            continue
+        tag, end = m[2].lower(), _tag_end(html, m.end(), unquoted)
+        yield html[begin:start], m[1], tag if end >= 0 else "", html[m.end() : end]
+        if end < 0:
+            return
+        begin = at = end
+        if tag in RAW and not m[1] and tag not in unended:
+            closing = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(html, end)
+            if closing:
+                begin = at = closing.start()
+            elif tag in ENDLESS:
+                return
+            else:
+                unended.add(tag)
+    yield html[begin:], "", "", ""
+
+
+@dataclass
+class Page:
+    """Elements in page order, the first being the page itself, and the blocks of text in them."""
+
+    tags: list[str] = field(default_factory=lambda: [""])
+    parents: list[int] = field(default_factory=lambda: [0])
+    #: Hash of the tags and classes down to the element.
+    paths: list[int] = field(default_factory=lambda: [0])
+    kinds: list[int] = field(default_factory=lambda: [CONTENT])
+    in_article: list[bool] = field(default_factory=lambda: [False])
+    #: Elements that mark the main content.
+    marked: list[int] = field(default_factory=list)
+    blocks: list[tuple[str, int]] = field(default_factory=list)
+
+
+def _mix(a: int, b: int) -> int:
+    return ((a ^ b) * 0x9E3779B97F4A7C15 + (a >> 29)) & 0x7FFFFFFFFFFFFFFF
+
+
+def _hash(text: str) -> int:
+    return crc32(text.encode("utf-8", "surrogatepass"))
+
+
+def parse(html: str) -> Page:
+    page, stack, text = Page(), [0], []
 
     def close() -> None:
-        _, path, number, article = stack[-1]
         if text and (whole := " ".join(unescape("".join(text)).split())):
-            found.append((path, whole, article, number))
+            page.blocks.append((whole, stack[-1]))
         text.clear()
 
-    for m in TAG.finditer(html):
-        text.append(html[at : m.start()])
-        at = m.end()
-        tag = (m[2] or "").lower()
+    for before, slash, tag, attributes in _tokens(html):
+        text.append(before)
         if tag in INLINE or not tag:
             if tag in ("br", "img"):
                 text.append(" ")
             continue
         close()
-        if m[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+        if slash:
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if page.tags[stack[i]] == tag), 0)
             if depth:
                 del stack[depth:]
             continue
-        if tag in VOID:
+        if tag in VOID or tag in RAW:
             continue
-        if tag in SIBLINGS and stack[-1][0] == tag:
+        if tag in SIBLINGS and page.tags[stack[-1]] == tag:
             stack.pop()
-        _, path, parent, article = stack[-1]
-        names = _names(m[3]) if m[3] else []
-        marks = tag in ARTICLE or "main" in names
-        article = article or marks
-        kind = CONTENT
-        if tag in NOISE_TAGS and not (article and tag == "header"):
-            kind = NOISE
-        elif tag == "form" or not article and not HEADER_NAMES.isdisjoint(names) or (
-                tag not in ("body", "html") and not NOISE_NAMES.isdisjoint(names)):
-            kind = MAYBE_NOISE
-        if marks and (kind == CONTENT or tag == "main"):
-            marked.append((tag, len(elements)))
-        stack.append((tag, f"{path}/{'.'.join([tag, *names])}", len(elements), article))
-        elements.append((parent, kind))
-    text.append(html[at:])
+        _open(page, stack, tag, attributes)
     close()
-    return _without_noise(found, elements, marked)
-
-
-#: What an element holds by its tag and names.
-CONTENT, MAYBE_NOISE, NOISE = range(3)
-
-
-def _without_noise(found: list[tuple[str, str, bool, int]], elements: list[tuple[int, int]],
-                   marked: list[tuple[str, int]]) -> list[tuple[str, str, bool]]:
+    return page
+
+
+def _open(page: Page, stack: list[int], tag: str, attributes: str) -> None:
+    values = {"class": "", "id": "", "role": ""}
+    for m in NAMED.finditer(attributes):
+        values[m[1].lower()] = (m[2] or m[3] or m[4] or "").lower()
+    # Ids are often made from headings, so only a whole id counts.
+    names = {*re.split(r"[\s_-]+", values["class"]), values["id"], values["role"]}
+    parent, number = stack[-1], len(page.tags)
+    marks = tag in ARTICLE or "main" in names
+    inside = page.in_article[parent] or marks
+    kind = CONTENT
+    if tag in NOISE_TAGS and not (inside and tag == "header"):
+        kind = NOISE
+    elif tag == "form" or tag not in PROSE and tag not in ("html", "body") and not (
+            NOISE_NAMES if inside else NOISE_NAMES | HEADER_NAMES).isdisjoint(names):
+        kind = MAYBE_NOISE
+    if marks and (kind == CONTENT or tag == "main"):
+        page.marked.append(number)
+    page.tags.append(tag)
+    page.parents.append(parent)
+    page.paths.append(_mix(page.paths[parent], _hash(f"{tag}.{re.sub('[0-9]+', '', values['class'])}")))
+    page.kinds.append(kind)
+    page.in_article.append(inside)
+    stack.append(number)
+
+
+def _without_noise(page: Page) -> list[tuple[str, int]]:
     """Blocks outside noise. What wraps the main element, the only article or all of the text is not noise."""
-    def left(inner: int = 0) -> list[tuple[str, str, bool]]:
+    def left(inner: int = 0) -> list[tuple[str, int]]:
         wrappers = set()
         while inner:
             wrappers.add(inner)
-            inner = elements[inner][0]
-        noise = [False] * len(elements)
-        for i, (parent, kind) in enumerate(elements):
+            inner = page.parents[inner]
+        noise = [False] * len(page.tags)
+        for i, (parent, kind) in enumerate(zip(page.parents, page.kinds)):
             noise[i] = noise[parent] or kind == NOISE or kind == MAYBE_NOISE and i not in wrappers
-        return [(path, text, article) for path, text, article, number in found if not noise[number]]
+        return [(text, number) for text, number in page.blocks if not noise[number]]
 
-    main = next((number for tag, number in marked if tag == "main"), 0)
+    main = next((number for number in page.marked if page.tags[number] == "main"), 0)
     plain = left(main)
-    if main or any(article for *_, article in plain):
+    if main or any(page.in_article[number] for _, number in plain):
         return plain
-    if marked:
+    if page.marked:
         # Comments can be articles too, so the wrapped one must outweigh what stands outside.
-        wrapped = left(marked[0][1])
-        if sum(len(text) for _, text, article in wrapped if article) > sum(len(text) for _, text, _ in plain):
+        wrapped = left(page.marked[0])
+        if sum(len(text) for text, number in wrapped if page.in_article[number]) > sum(len(text) for text, _ in plain):
             return wrapped
-    for number, (_, kind) in enumerate(elements):
-        if plain:
-            break
-        if kind == MAYBE_NOISE:
-            wrapped = left(number)
-            plain = wrapped if any(PROSE.match(path.rpartition("/")[2]) for path, *_ in wrapped) else []
+    if not plain and (outer := _outermost_noise(page)):
+        wrapped = left(outer)
+        plain = wrapped if any(page.tags[number] in HEADINGS | {"p"} for _, number in wrapped) else []
     return plain
 
 
-def content_blocks(html: str | None) -> list[tuple[str, str]]:
-    """Path and text of the blocks of the article, or of the page if it marks none."""
-    found = blocks(html or "")
-    marked = any(article for *_, article in found)
-    return [(path, text) for path, text, article in found if article or not marked]
-
-
-def main_text(html: str | None, unimportant: frozenset[str] = frozenset()) -> str:
-    """Text of the article, or of the page if it marks none, without branches at or below ``unimportant`` paths."""
-    return "\n\n".join(text for path, text in content_blocks(html) if not _below(path, unimportant))
+def _outermost_noise(page: Page) -> int:
+    """The element with a noise name, outside others, that holds the most text."""
+    sizes = [0] * len(page.tags)
+    for text, number in page.blocks:
+        sizes[number] += len(text)
+    outer = [0] * len(page.tags)
+    for i, parent in enumerate(page.parents):
+        outer[i] = -1 if outer[parent] < 0 or page.kinds[i] == NOISE else outer[parent] or i * (page.kinds[i] == MAYBE_NOISE)
+    held: dict[int, int] = {}
+    for size, i in zip(sizes, outer):
+        if i > 0:
+            held[i] = held.get(i, 0) + size
+    return max(held, key=held.get, default=0)
+
+
+def main_text(html: str | None, unimportant: frozenset[int] = frozenset()) -> str:
+    """Text of the article, or of the page if it marks none, without branches at ``unimportant`` paths."""
+    page = parse(html or "")
+    found = _without_noise(page)
+    marked = any(page.in_article[number] for _, number in found)
+    cut = [False] * len(page.tags)
+    if unimportant:
+        _, _, prose = _contents(page)
+        for i, parent in enumerate(page.parents):
+            cut[i] = cut[parent] or page.paths[i] in unimportant and _may_go(page, i, prose[i])
+    return "\n\n".join(text for text, number in found if not cut[number] and (page.in_article[number] or not marked))
+
+
+def _may_go(page: Page, element: int, prose: bool) -> bool:
+    """Whether the style tree may cut an element: no heading on its own, and no single piece of an article's running text.
+
+    "Ingredients" stands on every page of a recipe site and still belongs to each recipe.
+    """
+    tag = page.tags[element]
+    return prose and tag not in WHOLE and not (page.in_article[element] and tag in PROSE)
 
 
-def _below(path: str, cut: frozenset[str]) -> bool:
-    while path:
-        if path in cut:
-            return True
-        path = path.rpartition("/")[0]
-    return False
+def _contents(page: Page) -> tuple[list[int], list[int], list[bool]]:
+    """For each element, everything in it: hash of the text, hash of the markup, and whether any text is no heading."""
+    size = len(page.tags)
+    text, markup, prose = [0] * size, [0] * size, [False] * size
+    for block, number in page.blocks:
+        text[number] = _mix(text[number], _hash(block))
+        prose[number] |= page.tags[number] not in HEADINGS
+    for i in range(size - 1, 0, -1):
+        parent = page.parents[i]
+        text[parent] = _mix(text[parent], text[i])
+        markup[parent] = _mix(markup[parent], _mix(markup[i], page.paths[i]))
+        prose[parent] |= prose[i]
+    return text, markup, prose
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
     """Unimportant paths per site: rows (``host``, ``paths``) from pages with ``host`` and ``html``.
 
-    Pages of a site with the same content count once. A node's contents are
-    counted by hash, first per site, path and content, so a site with most of
+    Pages of a site with the same content count once. What a node holds is
+    counted by hash, first per site, path and hash, so a site with most of
     the pages is summed up where its pages are read.
     """
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pages_, rows = [], []
             for html in batch["html"].to_pylist():
-                contents: dict[str, int] = {}
-                found = content_blocks(html)
-                for path, text in found:
-                    while path:
-                        contents[path] = crc32(text.encode("utf-8", "surrogatepass"), contents.get(path, 0))
-                        path = path.rpartition("/")[0]
-                pages_.append(blake2b(repr(found).encode("utf-8", "surrogatepass"), digest_size=12).digest())
-                rows.append([{"path": path, "content": content} for path, content in contents.items()])
-            kind = pa.list_(pa.struct([("path", pa.string()), ("content", pa.int64())]))
+                page = parse(html or "")
+                held: dict[int, tuple[int, int]] = {}
+                for path, text, markup in zip(page.paths, *_contents(page)[:2]):
+                    if text:
+                        before = held.get(path, (0, 0))
+                        held[path] = _mix(before[0], text), _mix(before[1], markup)
+                pages_.append(blake2b(repr((page.paths, page.blocks)).encode("utf-8", "surrogatepass"), digest_size=12).digest())
+                rows.append([{"path": path, "text": text, "markup": markup} for path, (text, markup) in held.items()])
+            kind = pa.list_(pa.struct([(c, pa.int64()) for c in ("path", "text", "markup")]))
             yield pa.RecordBatch.from_arrays([batch["host"], pa.array(pages_, pa.binary()), pa.array(rows, kind)], ["host", "page", "nodes"])
 
-    read = pages.select("host", "html").mapInArrow(nodes, "host string, page binary, nodes array<struct<path: string, content: long>>")
+    node = "struct<path: long, text: long, markup: long>"
+    read = pages.select("host", "html").mapInArrow(nodes, f"host string, page binary, nodes array<{node}>")
     distinct = read.groupBy("host", "page").agg(F.first("nodes").alias("nodes"))
-    counted = distinct.select("host", F.inline("nodes")).groupBy("host", "path", "content").agg(F.count(F.lit(1)).alias("n"))
-    entropy = F.log("pages") - F.col("weighted") / F.col("pages")
+    both = F.array(*[F.struct(F.lit(w).alias("weight"), F.col(c).alias("value")) for c, w in (("text", TEXT_WEIGHT), ("markup", MARKUP_WEIGHT))])
+    counted = (
+        distinct.select("host", F.inline("nodes")).select("host", "path", F.inline(both))
+        .groupBy("host", "path", "weight", "value").agg(F.count(F.lit(1)).alias("n")))
+    entropy = 1 - F.sum(F.col("n") * F.log("n")) / (F.sum("n") * F.log(F.sum("n")))
     return (
-        counted.groupBy("host", "path")
-        .agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("weighted"))
-        .where(F.col("pages") >= LEAST_PAGES).where(entropy < LEAST_IMPORTANCE * F.log("pages"))
-        .where(~F.col("path").rlike(WHOLE))
+        counted.groupBy("host", "path", "weight").agg(F.sum("n").alias("pages"), entropy.alias("entropy"))
+        .where(F.col("pages") >= LEAST_PAGES)
+        .groupBy("host", "path").agg(F.sum(F.col("weight") * F.col("entropy")).alias("importance"))
+        .where(F.col("importance") < LEAST_IMPORTANCE)
         .groupBy("host").agg(F.collect_list("path").alias("paths"))
     )
 

@@ -5,16 +5,17 @@ of text, padded at the end. Only these windows are counted. ROLLUP then sums the
 over ever shorter beginnings, which gives the count of every shorter phrase,
 every word and every language without cutting the text again for each length.
 
-Before that, one pass counts neighbouring words by hash. Where the words of a
-slot together are too rare, so is each pair in it, and a window can end there:
-no phrase that holds the pair can reach the least count. This keeps most one-off
-windows out of the shuffle and changes no result.
+Before that, neighbouring words and then groups of three are counted by hash.
+Where all groups of a slot together are too rare, so is each of them, and a
+window can end there: no phrase that holds the group can reach the least count.
+This keeps most one-off windows out of the shuffle and changes no result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from gridcast.llm.staging import prepare, stage
 
 #: Words of the longest phrase.
 WORDS = 4
-#: Slots that pairs of words are counted in; one bit each goes to every worker, 64 MB in all.
+#: Slots that short groups of words are counted in; one bit each goes to every worker, 64 MB in all.
 SLOTS = 1 << 29
 #: What ends a piece of text, and what parts words.
 ENDS, BLANKS = ".,;:!?\n\x0b\x0c\r", " \t"
@@ -50,13 +51,23 @@ def words_of(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode(), np.append(piece[1:] == piece[:-1], False)[: len(starts)]
 
 
-def _slots(words: pa.DictionaryArray, language: str, slots: int) -> np.ndarray:
-    """The slot of each word and its successor; the last word has none of its own."""
-    seed = xxh3_64_intdigest(language)
+def _groups(words: pa.DictionaryArray, followed: np.ndarray, language: str, often: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For groups of 2, 3 and 4 words from each word on: their slots, and which may be frequent by their parts and by their slot.
+
+    The longest groups have no slots of their own.
+    """
+    seed, slots = xxh3_64_intdigest(language), np.uint64(8 * len(often))
     hashes = np.array([xxh3_64_intdigest(w, seed) for w in words.dictionary.to_pylist()], np.uint64)
     each = hashes[words.indices.to_numpy()]
-    mixed = (each * np.uint64(0x9E3779B97F4A7C15)) ^ np.roll(each, -1)
-    return ((mixed ^ (mixed >> np.uint64(32))) % np.uint64(slots)).astype(np.int64)
+    mixed, possible = each, followed
+    for size in range(2, WORDS + 1):
+        mixed = (mixed * np.uint64(0x9E3779B97F4A7C15)) ^ np.roll(each, 1 - size)
+        mixed ^= mixed >> np.uint64(32)
+        slot = mixed % slots
+        bit = (often[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1
+        frequent = possible & (bit == 1) if size < WORDS else possible
+        yield slot.astype(np.int64), possible, frequent
+        possible = frequent & np.append(frequent[1:], False)
 
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.DictionaryArray, np.ndarray]]:
@@ -67,40 +78,42 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.DictionaryArra
             yield language, words, followed
 
 
-def frequent_pairs(texts: DataFrame, least: int, slots: int) -> np.ndarray:
-    """A bit per slot: whether the pairs of neighbours in it occur ``least`` times or more, all together."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for language, words, followed in _by_language(batch):
-                found, counts = np.unique(_slots(words, language, slots)[followed], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found + 1), pa.array(counts.astype(np.int64))], ["slot", "n"])
+def frequent_groups(texts: DataFrame, least: int, slots: int) -> np.ndarray:
+    """A bit per slot: whether the groups of two or of three words in it occur ``least`` times or more, all together."""
+    often = np.zeros(-(-slots // 32768) * 4096, np.uint8)
+    for size in (2, 3):
+        shorter = texts.sparkSession.sparkContext.broadcast(often)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for language, words, followed in _by_language(batch):
+                    slot, possible, _ = next(islice(_groups(words, followed, language, shorter.value), size - 2, None))
+                    found, counts = np.unique(slot[possible], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found + 1), pa.array(counts.astype(np.int64))], ["slot", "n"])
 
-    often = texts.mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    maps = often.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
-    out = np.zeros(-(-slots // 32768) * 4096, np.uint8)
-    for row in maps.toLocalIterator():
-        at = (row["part"] - 1) * 4096
-        out[at : at + 4096] = np.frombuffer(row["bits"], np.uint8)
-    return out
+        frequent = texts.mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        maps = frequent.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+        often = often.copy()
+        for row in maps.toLocalIterator():
+            at = (row["part"] - 1) * 4096
+            often[at : at + 4096] |= np.frombuffer(row["bits"], np.uint8)
+        shorter.destroy()
+    return often
 
 
-def longest_windows(texts: DataFrame, pairs: np.ndarray, slots: int) -> DataFrame:
+def longest_windows(texts: DataFrame, often: np.ndarray) -> DataFrame:
     """Counted windows: ``lang``, ``w1`` to ``w4`` (padded with empty strings) and ``n``; a window may have several rows."""
-    bits = texts.sparkSession.sparkContext.broadcast(pairs)
+    bits = texts.sparkSession.sparkContext.broadcast(often)
     columns = [f"w{i + 1}" for i in range(WORDS)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = bits.value
         for batch in batches:
             for language, words, followed in _by_language(batch):
-                slot = _slots(words, language, slots)
-                goes_on = followed & ((often[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1).astype(bool)
-                padding = len(words.dictionary)
-                lead = [words.indices.to_numpy().astype(np.int32)]
-                for _ in range(1, WORDS):
-                    following = np.append(lead[-1][1:], padding)
-                    lead.append(np.where(goes_on, following, padding).astype(np.int32))
+                first, padding = words.indices.to_numpy().astype(np.int32), len(words.dictionary)
+                lead = [first]
+                for _, _, frequent in _groups(words, followed, language, bits.value):
+                    lead.append(np.where(frequent, np.roll(first, -len(lead)), padding).astype(np.int32))
                 yield from _counted(language, lead, pa.concat_arrays([words.dictionary, pa.array([""], pa.large_string())]), columns)
 
     return texts.mapInArrow(run, f"lang string, {', '.join(c + ' string' for c in columns)}, n long")
@@ -122,7 +135,7 @@ def count_phrases(docs: DataFrame, least: int, lang_col: str = "lang", text_col:
     texts = docs.select(
         F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    windows = longest_windows(texts, frequent_pairs(texts, least, slots), slots)
+    windows = longest_windows(texts, frequent_groups(texts, least, slots))
     columns = [f"w{i + 1}" for i in range(WORDS)]
     whole = reduce(lambda a, b: a & b, [F.col(c).isNull() | (F.col(c) != "") for c in columns])
     sums = windows.rollup("lang", *columns).agg(F.sum("n").alias("n")).where(whole & F.col("lang").isNotNull())
@@ -147,8 +160,8 @@ def mine_collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered
 
     Texts are cut at punctuation and line ends, and phrases don't cross a cut.
     A null language is ``und``, a null text is empty, repeated rows count
-    each. Other columns are not read. ``slots`` bounds the memory of the pair
-    filter and doesn't change results.
+    each. Other columns are not read. ``slots`` bounds the memory of the
+    filter for rare groups and doesn't change results.
     """
     prepare(docs.sparkSession)
     phrases = stage(count_phrases(docs, least, lang_col, text_col, slots), "phrases")

@@ -5,7 +5,7 @@ of text, padded at the end. Only these windows are counted. ROLLUP then sums the
 over ever shorter beginnings, which gives the count of every shorter phrase,
 every word and every language without cutting the text again for each length.
 
-Before that, neighbouring words and then groups of three are counted by hash.
+Before that, neighbouring words, groups of three and groups of four are counted by hash.
 Where all groups of a slot together are too rare, so is each of them, and a
 window can end there: no phrase that holds the group can reach the least count.
 This keeps most one-off windows out of the shuffle and changes no result.
@@ -52,10 +52,7 @@ def words_of(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 def _groups(words: pa.DictionaryArray, followed: np.ndarray, language: str, often: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For groups of 2, 3 and 4 words from each word on: their slots, and which may be frequent by their parts and by their slot.
-
-    The longest groups have no slots of their own.
-    """
+    """For groups of 2, 3 and 4 words from each word on: their slots, and which may be frequent by their parts and by their slot."""
     seed, slots = xxh3_64_intdigest(language), np.uint64(8 * len(often))
     hashes = np.array([xxh3_64_intdigest(w, seed) for w in words.dictionary.to_pylist()], np.uint64)
     each = hashes[words.indices.to_numpy()]
@@ -65,7 +62,7 @@ def _groups(words: pa.DictionaryArray, followed: np.ndarray, language: str, ofte
         mixed ^= mixed >> np.uint64(32)
         slot = mixed % slots
         bit = (often[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1
-        frequent = possible & (bit == 1) if size < WORDS else possible
+        frequent = possible & (bit == 1)
         yield slot.astype(np.int64), possible, frequent
         possible = frequent & np.append(frequent[1:], False)
 
@@ -79,9 +76,9 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.DictionaryArra
 
 
 def frequent_groups(texts: DataFrame, least: int, slots: int) -> np.ndarray:
-    """A bit per slot: whether the groups of two or of three words in it occur ``least`` times or more, all together."""
+    """A bit per slot: whether the groups of two to four words in it occur ``least`` times or more, all together."""
     often = np.zeros(-(-slots // 32768) * 4096, np.uint8)
-    for size in (2, 3):
+    for size in range(2, WORDS + 1):
         shorter = texts.sparkSession.sparkContext.broadcast(often)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

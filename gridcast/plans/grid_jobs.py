@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridcast.operators import backfill as BF
 from gridcast.operators import grid as G
 from gridcast.operators import observations as O
+from gridcast.operators import spells
 from gridcast.operators.export import FIXED_STEP, export_pww
 from gridcast.operators.nearest import nearest_cells
 from gridcast.operators.requests import serve_requests
@@ -125,6 +126,11 @@ def listed_station_weather(spark: SparkSession, base: str) -> DataFrame:
     return nearest.join(weather, G.CELL).select("time", "station_id", "cell_id", "distance_m", *OBS_MEASURES)
 
 
+def low_wind_and_sun_spells(spark: SparkSession, base: str) -> DataFrame:
+    """Every station's spells of hours with less than 7 mph of wind and 100 W/m2 of sun."""
+    return spells.low_wind_and_sun_spells(O.reanalysis_to_observations(read_grid(spark, base)))
+
+
 def grid_to_pww(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """One fixed-step PWW file per calendar month of the grid, for the listed stations."""
     out = out or run_folder(spark, "grid_to_pww")

@@ -224,11 +224,6 @@ def forecast_station_alignment(selected: DataFrame, table: DataFrame) -> DataFra
     )
 
 
-def complete_runs(selected: DataFrame) -> DataFrame:
-    """Runs in which each scheduled lead has all seven messages."""
-    return run_completeness(selected).where("complete").select("run_time")
-
-
 # Measures scored against the reanalysis; forecasts carry no irradiance.
 SCORED_MEASURES = ["temp_f", "dew_point_f", "wind_speed_mph", "wind_speed_100m_mph", "cloud_cover_pct"]
 

@@ -7,6 +7,8 @@ exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,14 +38,45 @@ ENCODINGS = (
 FALSE_DISMISSALS = 0.05
 #: Steps of the base-10 logarithm in which p-values are counted, and the smallest that is told apart.
 P_STEPS, P_LEAST = 20, 20
+#: Values that are combined one by one; longer arrays are combined in blocks of this size.
+BLOCK = 256
+#: More than any position in a text.
+BEYOND = (1 << 31) - 1
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column], first: int = 0) -> Column:
+    """For each value of an array, ``first`` and all values up to it, combined.
+
+    Appending copies an array, so one pass over a long array would take time
+    that grows with its square. Blocks keep the copies short.
+    """
+    def pass_over(array: Column, start: Column) -> Column:
+        return F.aggregate(
+            array, F.array(start), lambda seen, value: F.array_append(seen, combine(F.element_at(seen, -1), value)))
+
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(
+            block, F.lit(first), lambda total, value: combine(total, value)))
+        before = F.slice(pass_over(totals, F.lit(first)), 1, F.size(blocks))
+        return F.flatten(F.zip_with(blocks, before, lambda block, start: F.slice(pass_over(block, start), 2, BLOCK)))
+
+    def cut(array: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(array), F.lit(1)), F.lit(BLOCK))
+        return F.transform(starts, lambda start: F.slice(array, start, BLOCK))
+
+    return _once(values, lambda array: _once(cut(array), joined))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def _places(text: Column, pattern: str, tokens: Column) -> Column:
     """Array of (start, end, token) for ``tokens``, all matches of ``pattern`` in ``text`` from the left."""
     lengths = F.zip_with(
         F.slice(F.split(text, pattern, -1), 1, F.size(tokens)), tokens, lambda gap, own: F.length(gap) + F.length(own))
-    ends = F.aggregate(lengths, F.array(F.lit(0)), lambda e, n: F.array_append(e, F.element_at(e, -1) + n))
-    spans = F.zip_with(tokens, F.slice(ends, 2, F.size(tokens)), lambda token, end: F.struct(
+    spans = F.zip_with(tokens, _running(lengths, lambda end, length: end + length), lambda token, end: F.struct(
         (end - F.length(token)).alias("start"), end.alias("end"), token.alias("token")))
     none = F.array().cast("array<struct<start: int, end: int, token: string>>")
     return F.when(F.size(tokens) > 0, spans).otherwise(none)
@@ -119,8 +152,7 @@ def _scan(rows: DataFrame, text: str) -> DataFrame:
         rows = _with_spans(rows, f"_{kind}", text, pattern)
     known = F.concat(*[_form(F.col(f"_{form[0]}"), rank, *form) for rank, form in enumerate(KNOWN_FORMS)])
     rows = _with_spans(rows.withColumn("_known", F.array_sort(known)), "_candidates", text, CANDIDATE)
-    free = F.filter("_candidates", lambda s: ~F.exists("_known", _overlaps(s)))
-    rows = rows.withColumn("_candidates", F.transform(free, lambda s: F.struct(
+    rows = rows.withColumn("_candidates", F.transform(_apart(F.col("_candidates"), F.col("_known")), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["token"].alias("token"), _alphabet(s["token"]).alias("alphabet"))))
     rows = rows.withColumn("_candidates", F.transform(
         F.filter("_candidates", lambda s: s["alphabet"].isNotNull()), lambda s: F.struct(
@@ -131,8 +163,21 @@ def _scan(rows: DataFrame, text: str) -> DataFrame:
     return rows.drop(*[f"_{form[0]}" for form in KNOWN_FORMS])
 
 
-def _overlaps(span: Column):
-    return lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"])
+def _apart(candidates: Column, known: Column) -> Column:
+    """The candidates that overlap no known span, from one look at all spans in order."""
+    def free(spans: Column) -> Column:
+        is_known = lambda s: s["token"].isNull()
+        ends = _running(F.transform(spans, lambda s: F.when(is_known(s), s["end"]).otherwise(0)), F.greatest)
+        starts = F.transform(F.reverse(spans), lambda s: F.when(is_known(s), s["start"]).otherwise(BEYOND))
+        room = F.zip_with(ends, F.reverse(_running(starts, F.least, BEYOND)), lambda last, following: F.struct(
+            last.alias("last"), following.alias("following")))
+        fits = lambda s, r: ~is_known(s) & (r["last"] <= s["start"]) & (r["following"] >= s["end"])
+        return F.filter(F.zip_with(spans, room, lambda s, r: F.when(fits(s, r), s)), lambda s: s.isNotNull())
+
+    bare = F.transform(known, lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), F.lit(None).cast("string").alias("token")))
+    some = (F.size(candidates) > 0) & (F.size(known) > 0)
+    return F.when(some, _once(F.sort_array(F.concat(bare, candidates)), free)).otherwise(candidates)
 
 
 def _p_step(p: Column) -> Column:
@@ -197,8 +242,7 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]"
     text = F.col(text_col)
     limits = dismissal_limits(_scan(docs.select(text.alias("text")), "text"))
     starts = F.transform("_spans", lambda s: s["start"])
-    ends = F.aggregate(
-        "_spans", F.array(F.lit(0)), lambda e, s: F.array_append(e, F.greatest(F.element_at(e, -1), s["end"])))
+    ends = F.concat(F.array(F.lit(0)), _running(F.transform("_spans", lambda s: s["end"]), F.greatest))
     pieces = F.zip_with(F.concat(starts, F.array(F.length(text))), ends, lambda start, end: F.when(
         start >= end, F.substring(text, end + 1, start - end)))
     return (

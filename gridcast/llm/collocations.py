@@ -15,7 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from gridcast.llm.staging import prepare, stage
 WORDS = 4
 #: Slots that short groups of words are counted in; one bit each goes to every worker, 64 MB in all.
 SLOTS = 1 << 29
+#: Slots that are counted together.
+PART = 1 << 15
 #: What ends a piece of text, and what parts words.
 ENDS, BLANKS = ".,;:!?\n\x0b\x0c\r", " \t"
 
@@ -75,26 +78,54 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.DictionaryArra
             yield language, words, followed
 
 
+def _slot_counts(slots: np.ndarray) -> pa.RecordBatch:
+    """How often each slot occurs: a row per part of ``PART`` slots, with places in it and their counts side by side.
+
+    Packed like this, a count takes a few bytes in the shuffle.
+    """
+    found, counts = np.unique(slots, return_counts=True)
+    parts, first = np.unique(found // PART, return_index=True)
+    ends = np.append(first, len(found)).astype(np.int64)
+
+    def packed(values: np.ndarray) -> pa.Array:
+        offsets = (ends * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(parts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+    return pa.RecordBatch.from_arrays(
+        [pa.array(parts.astype(np.int32)), packed((found % PART).astype(np.uint16)), packed(counts.astype(np.uint32))],
+        ["part", "places", "counts"])
+
+
 def frequent_groups(texts: DataFrame, least: int, slots: int) -> np.ndarray:
     """A bit per slot: whether the groups of two to four words in it occur ``least`` times or more, all together."""
-    often = np.zeros(-(-slots // 32768) * 4096, np.uint8)
+    often = np.zeros(-(-slots // PART) * PART // 8, np.uint8)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for part, same in groupby(rows, itemgetter(0)):
+            total = np.zeros(PART, np.int64)
+            for _, places, counts in same:
+                total[np.frombuffer(places, np.uint16)] += np.frombuffer(counts, np.uint32)
+            if total.max() >= least:
+                bits = np.packbits(total >= least, bitorder="little").tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([bits])], ["part", "bits"])
+
     for size in range(2, WORDS + 1):
         shorter = texts.sparkSession.sparkContext.broadcast(often)
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
+                seen = [np.empty(0, np.int64)]
                 for language, words, followed in _by_language(batch):
                     slot, possible, _ = next(islice(_groups(words, followed, language, shorter.value), size - 2, None))
-                    found, counts = np.unique(slot[possible], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(found + 1), pa.array(counts.astype(np.int64))], ["slot", "n"])
+                    seen.append(slot[possible])
+                yield _slot_counts(np.concatenate(seen))
 
-        frequent = texts.mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        maps = frequent.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+        counts = texts.mapInArrow(count, "part int, places binary, counts binary")
         often = often.copy()
-        for row in maps.toLocalIterator():
-            at = (row["part"] - 1) * 4096
-            often[at : at + 4096] |= np.frombuffer(row["bits"], np.uint8)
+        # A bit per slot, so its size is fixed whatever the corpus holds.
+        for row in counts.repartition("part").sortWithinPartitions("part").mapInArrow(add_up, "part int, bits binary").collect():
+            often[row["part"] * PART // 8 :][: PART // 8] |= np.frombuffer(row["bits"], np.uint8)
         shorter.destroy()
     return often
 

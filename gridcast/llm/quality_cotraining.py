@@ -12,7 +12,7 @@ documents are sampled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from zlib import crc32
@@ -36,6 +36,8 @@ ROUNDS, SHARE = 4, 0.05
 CALIBRATION = 0.25
 #: Added to the variance of every feature, as a multiple of the mean variance.
 RIDGE = 2.0
+#: Tasks that add up the sums of all others.
+ADDERS = 8
 
 VIEWS = ("content", "metadata")
 
@@ -91,22 +93,26 @@ def _calibrated(model: Linear, rows: np.ndarray, labels: np.ndarray) -> Linear:
 
 
 def _summed(parts: DataFrame) -> dict[int, tuple[int, np.ndarray]]:
-    """Add up vectors with the same key; each task holds one sum at a time."""
+    """Add up vectors with the same key.
+
+    There are at most as many keys as features, so a task holds the sums of
+    all keys, and a few tasks are enough, however many partitions the session
+    shuffles to. Their sums come back in one job.
+    """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, count, total = None, 0, None
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["key"] != key and key is not None:
-                    yield _part([(key, count, total)])
-                    total = None
-                values = np.frombuffer(row["total"])
-                count, total = (row["n"], values) if total is None else (count + row["n"], total + values)
-                key = row["key"]
-        if key is not None:
-            yield _part([(key, count, total)])
-
-    placed = parts.repartition("key").sortWithinPartitions("key")
-    return {r["key"]: (r["n"], np.frombuffer(r["total"])) for r in placed.mapInArrow(add, _PART).toLocalIterator()}
+        found = _added((row["key"], row["n"], row["total"]) for batch in batches for row in batch.to_pylist())
+        if found:
+            yield _part([(key, n, total) for key, (n, total) in found.items()])
+
+    return _added(parts.repartition(ADDERS).mapInArrow(add, _PART).collect())
+
+
+def _added(sums: Iterable[tuple[int, int, bytes]]) -> dict[int, tuple[int, np.ndarray]]:
+    found: dict[int, tuple[int, np.ndarray]] = {}
+    for key, n, total in sums:
+        count, so_far = found.get(key, (0, 0.0))
+        found[key] = count + n, so_far + np.frombuffer(total)
+    return found
 
 
 _PART = "key long, n long, total binary"

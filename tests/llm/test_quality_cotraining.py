@@ -49,3 +49,22 @@ def test_all_documents_take_part(spark, monkeypatch):
     assert [n for n, _ in seen[0].values()] == [500] * (quality.PAIRS + 1)
     taught = seen[2 + quality.ROUNDS - 1]
     assert sum(n for n, _ in taught.values()) >= 2 * 500 * quality.SHARE * quality.ROUNDS * 0.8
+
+
+def test_sums_take_one_job_at_any_number_of_partitions(spark):
+    """A job per partition would take minutes where a session shuffles to hundreds."""
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    tracker = spark.sparkContext.statusTracker()
+    jobs = lambda: set(tracker.getJobIdsForGroup(None))
+    parts = spark.range(1000).selectExpr("id % 5 AS key", "2L AS n", "unhex('000000000000F03F') AS total")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        earlier = jobs()
+        sums = quality._summed(parts)
+        assert len(jobs() - earlier) <= 2
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {key: (n, total.tolist()) for key, (n, total) in sums.items()} == {key: (400, [200.0]) for key in range(5)}

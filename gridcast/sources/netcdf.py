@@ -201,6 +201,13 @@ def _dim_length(header: Header, d: int) -> int:
     return header.numrecs if d == header.record_dim else header.dims[d][1]
 
 
+def step_cells(path: str) -> int:
+    """Cells that each time step of the grid file at ``path`` has."""
+    header = _read_header(path)
+    places = {d for names in (LATITUDE_NAMES, LONGITUDE_NAMES) for d in _find(header, names).dims}
+    return int(np.prod([_dim_length(header, d) for d in places], dtype=np.int64))
+
+
 def _read_steps(fh, header: Header, v: Variable, t0: int, t1: int) -> np.ndarray:
     """Raw values of variable ``v`` (first dimension time) for steps ``t0 <= t < t1``."""
     inner = [_dim_length(header, d) for d in v.dims[1:]]

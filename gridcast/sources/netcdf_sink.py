@@ -146,12 +146,13 @@ class GridFileSink(DataSource):
         return GridFileWriter(self.options["path"], [v for v in self.options["variables"].split(",") if v])
 
 
-def write_netcdf_grids(rows: DataFrame, folder: str, variables: Sequence[str]) -> None:
+def write_netcdf_grids(rows: DataFrame, folder: str, variables: Sequence[str], slab_values: int | None = None) -> None:
     """Write one file per value of ``file`` (a relative name) with the given variables.
 
     ``rows`` has ``file``, ``time``, ``latitude``, ``longitude`` and the
     variables as doubles, and at most one row per file, time and cell. Files
-    of the same names are replaced, each as a whole.
+    of the same names are replaced, each as a whole. One task writes
+    ``slab_values`` cell-hours (``SLAB_VALUES`` if not given), or one hour if it has more cells.
     """
     spark = rows.sparkSession
     configure(spark)
@@ -162,7 +163,7 @@ def write_netcdf_grids(rows: DataFrame, folder: str, variables: Sequence[str]) -
         "file", *CELL, (F.row_number().over(in_file.orderBy(*CELL)) - 1).alias("cell"), F.count(F.lit(1)).over(in_file).alias("cells"))
     hours = rows.select("file", "time").distinct().select(
         "file", "time", (F.row_number().over(in_file.orderBy("time")) - 1).alias("hour"), F.count(F.lit(1)).over(in_file).alias("hours"))
-    slab = F.floor(F.col("hour") / F.greatest(F.lit(1), F.floor(F.lit(SLAB_VALUES) / F.col("cells"))))
+    slab = F.floor(F.col("hour") / F.greatest(F.lit(1), F.floor(F.lit(slab_values or SLAB_VALUES) / F.col("cells"))))
     placed = rows.join(cells, ["file", *CELL]).join(hours, ["file", "time"]).select(
         "file", slab.alias("slab"), "hour", "cell", "hours", "cells", (F.unix_micros("time") / 1e6).alias("seconds"), *CELL, *variables)
     heads = cells.join(hours.select("file", "hours").distinct(), "file").select(

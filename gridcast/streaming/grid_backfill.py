@@ -12,6 +12,7 @@ never the rest of the archive.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +23,17 @@ from pyspark.sql.streaming import StreamingQuery
 from gridcast.functions import month_start
 from gridcast.operators.observations import reanalysis_to_observations
 from gridcast.schemas import GRID_HOURS, OBS_MEASURES
+from gridcast.sources import files
 from gridcast.streaming.common import (
     StreamSettings,
     overwrite_partitions,
-    partition_values,
     read_table,
     start_file_stream,
 )
 
 DELIVERIES_DIR, OBSERVATIONS_DIR = "deliveries", "observations"
+# Spark's folder name for rows whose partition column is NULL.
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 STAGED = T.StructType([*GRID_HOURS.fields, T.StructField("period", T.DateType()), T.StructField("batch_id", T.LongType())])
 MONTHLY = T.StructType([
@@ -49,6 +52,18 @@ def convert_months(spark: SparkSession, out: str, months: list) -> None:
     overwrite_partitions(obs.select(*MONTHLY.fieldNames()), os.path.join(out, OBSERVATIONS_DIR), ["period"])
 
 
+def staged_months(spark: SparkSession, deliveries: str, batch_id: int) -> list[dt.date]:
+    """Months a batch has staged rows for, told by its partition folders without reading rows.
+
+    Rows without a time are in a partition that is no month, and are never converted.
+    """
+    names = [n.removeprefix("period=") for n in files.list_folders(spark, deliveries) if n.startswith("period=")]
+    return [
+        dt.date.fromisoformat(n) for n in names
+        if n != NO_MONTH and files.exists(spark, os.path.join(deliveries, f"period={n}", f"batch_id={batch_id}"))
+    ]
+
+
 def grid_batch_handler(out: str):
     """``foreachBatch`` function: stage the batch, then reconvert the months it touched."""
     deliveries = os.path.join(out, DELIVERIES_DIR)
@@ -59,8 +74,7 @@ def grid_batch_handler(out: str):
             "batch_id", F.lit(batch_id).cast("long")
         )
         overwrite_partitions(rows, deliveries, ["period", "batch_id"])
-        mine = read_table(spark, deliveries, STAGED).where(F.col("batch_id") == batch_id)
-        convert_months(spark, out, partition_values(mine, "period"))
+        convert_months(spark, out, staged_months(spark, deliveries, batch_id))
 
     return handle
 

@@ -12,6 +12,8 @@ from gridcast.operators.forecast import SCHEDULED_LEADS, VARIABLES
 from gridcast.operators.obs_lines import ingest_observations
 from gridcast.operators.observations import reanalysis_to_observations
 from gridcast.schemas import FORECAST_FIELDS, GRID_HOURS, GRID_MEASURES, OBS_LINES
+from gridcast.streaming import grid_backfill
+from gridcast.streaming.common import read_table
 from gridcast.streaming.forecasts import EXPORTS_DIR, read_run_observations, start_forecast_stream
 from gridcast.streaming.grid_backfill import grid_batch_handler, read_monthly_observations, start_grid_backfill
 from gridcast.streaming.observation_csv import (
@@ -111,6 +113,34 @@ def test_grid_stream_upserts_and_refills_its_month(spark, scratch_dir):
     assert [july[t] for t in h] == [10, 10, 10, 5]
 
 
+def test_grid_batch_scans_only_to_stage_and_to_convert(spark, scratch_dir, monkeypatch):
+    """A batch's staged rows are read once, by the conversion, whatever months it holds."""
+    read = []
+
+    def counted(session, path, schema):
+        read.append(os.path.basename(path))
+        return read_table(session, path, schema)
+
+    monkeypatch.setattr(grid_backfill, "read_table", counted)
+    early = dt.datetime(2024, 8, 20)
+    rows = [
+        _grid_row("era5_202406.nc", dt.datetime(2024, 6, 30, 5), early, 3600.0),
+        _grid_row("era5_202407.nc", dt.datetime(2024, 7, 1), early, None),
+        _grid_row("era5_202407.nc", None, early, 7200.0),
+    ]
+    handle = grid_batch_handler(scratch_dir)
+    handle(spark.createDataFrame(rows, GRID_HOURS), 0)
+    assert read == [grid_backfill.DELIVERIES_DIR]
+    got = read_monthly_observations(spark, scratch_dir)
+    assert sorted(r.period for r in got.collect()) == [dt.date(2024, 6, 1), dt.date(2024, 7, 1)]
+
+    # Batches without rows, or without a usable time, convert no month.
+    read.clear()
+    handle(spark.createDataFrame([], GRID_HOURS), 1)
+    handle(spark.createDataFrame(rows[2:], GRID_HOURS), 2)
+    assert read == []
+
+
 def _fields(run, ingested, value_of, leads=SCHEDULED_LEADS, variables=VARIABLES):
     level = {"t2m": 2, "d2m": 2, "u10": 10, "v10": 10, "u100": 100, "v100": 100, "tcc": 0}
     rows = []

@@ -22,14 +22,14 @@ def nan_to_null(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def half_even(c: Column) -> Column:
-    """Round to a whole number, ties to even, as an INT."""
-    return F.rint(c).cast("int")
+def half_even(c: Column, to: str = "int") -> Column:
+    """Round to a whole number, ties to even, as an INT or a DOUBLE."""
+    return F.rint(c).cast(to)
 
 
-def truncate(c: Column) -> Column:
-    """Truncate toward zero, as an INT."""
-    return c.cast("int")
+def truncate(c: Column, to: str = "int") -> Column:
+    """Truncate toward zero, as an INT or a DOUBLE; infinite doubles stay."""
+    return c.cast("int") if to == "int" else c - F.nanvl(c % 1, F.lit(0.0))
 
 
 def kelvin_to_fahrenheit(k: Column) -> Column:

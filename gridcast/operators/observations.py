@@ -30,26 +30,29 @@ from gridcast.schemas import OBS_MEASURES
 CONVERSION_INPUTS = ["t2m", "d2m", "u10", "v10", "u100", "v100", "tcc", "hcc", "mcc", "lcc", "ssrd", "fdir"]
 
 
-def convert_grid_measures(latest: DataFrame, recover_clouds: bool = True) -> DataFrame:
-    """Whole-unit measures per hour and cell, before the irradiance fill.
+def convert_grid_measures(
+    grid: DataFrame, recover_clouds: bool = True, keep: Sequence[str] = (), to: str = "int"
+) -> DataFrame:
+    """Whole-unit measures per row, before the irradiance fill, with the columns named in ``keep``.
 
     NaN counts as NULL and a NULL operand gives NULL. Temperatures, 10 m
     wind, direction and cloud are rounded half to even; 100 m wind and the
-    irradiances are truncated toward zero.
+    irradiances are truncated toward zero. With ``to="double"`` a value may
+    exceed an INT.
     """
     c = {m: nan_to_null(F.col(m)) for m in CONVERSION_INPUTS}
     tcc = recovered_cloud_fraction(c["tcc"], c["hcc"], c["mcc"], c["lcc"]) if recover_clouds else c["tcc"]
-    return latest.select(
-        "time", *CELL,
+    return grid.select(
+        "time", *CELL, *keep,
         station_id(F.col("latitude"), F.col("longitude")).alias("station_id"),
-        half_even(kelvin_to_fahrenheit(c["d2m"])).alias("dew_point_f"),
-        half_even(kelvin_to_fahrenheit(c["t2m"])).alias("temp_f"),
-        truncate(irradiance_wm2(c["ssrd"])).alias("global_irradiance_wm2"),
-        half_even(cloud_cover_pct(tcc)).alias("cloud_cover_pct"),
-        truncate(irradiance_wm2(c["fdir"])).alias("direct_irradiance_wm2"),
-        half_even(wind_speed_mph(c["u10"], c["v10"])).alias("wind_speed_mph"),
-        half_even(wind_direction_deg(c["u10"], c["v10"])).alias("wind_direction_deg"),
-        truncate(wind_speed_mph(c["u100"], c["v100"])).alias("wind_speed_100m_mph"),
+        half_even(kelvin_to_fahrenheit(c["d2m"]), to).alias("dew_point_f"),
+        half_even(kelvin_to_fahrenheit(c["t2m"]), to).alias("temp_f"),
+        truncate(irradiance_wm2(c["ssrd"]), to).alias("global_irradiance_wm2"),
+        half_even(cloud_cover_pct(tcc), to).alias("cloud_cover_pct"),
+        truncate(irradiance_wm2(c["fdir"]), to).alias("direct_irradiance_wm2"),
+        half_even(wind_speed_mph(c["u10"], c["v10"]), to).alias("wind_speed_mph"),
+        half_even(wind_direction_deg(c["u10"], c["v10"]), to).alias("wind_direction_deg"),
+        truncate(wind_speed_mph(c["u100"], c["v100"]), to).alias("wind_speed_100m_mph"),
     )
 
 
@@ -93,7 +96,10 @@ def reanalysis_to_observations(
     ``start``/``end`` and ``stations`` restrict the output. The time bound
     is widened to whole months before the scan (the irradiance fill looks
     back to the start of the month) and both reach the Parquet scan ahead
-    of the shuffles.
+    of the shuffles. Rows are converted before the newest delivery is chosen,
+    and station keys are made last: whole numbers compress well in the
+    shuffles. They become INTs once chosen, so a value out of range does no
+    harm if a later delivery replaced it.
     """
     src = grid
     if start is not None:
@@ -102,10 +108,12 @@ def reanalysis_to_observations(
         src = src.where(F.col("time") < utc_instant(end))
     if stations is not None:
         src = src.where(station_id(F.col("latitude"), F.col("longitude")).isin(list(stations)))
-    latest = latest_grid_values(src, ["source_file", *CONVERSION_INPUTS, "ingested_at"])
-    obs = fill_irradiance(convert_grid_measures(latest, recover_clouds))
+    converted = convert_grid_measures(src, recover_clouds, keep=["source_file", "ingested_at"], to="double")
+    latest = latest_grid_values(converted, OBS_MEASURES)
+    obs = fill_irradiance(latest.select("time", *CELL, *[F.col(m).cast("int").alias(m) for m in OBS_MEASURES]))
     if start is not None:
         obs = obs.where(F.col("time") >= utc_instant(start))
+    obs = obs.withColumn("station_id", station_id(F.col("latitude"), F.col("longitude")))
     cols = ["time", "station_id", *OBS_MEASURES]
     if keep_cell:
         cols = [*cols, *CELL]

duplicate_grid_rows: report repeated hours and cells with one shuffle

Symptom: The report of hours and cells delivered more than once shuffled five times what it read, and its disk use projected to 30 GB was over the limit.
Evidence: Counting distinct file names sent every row through two exchanges, each with 39 aggregates of the 13 measures: 508 MB at 0.1 GB of input.
Fix: File names are gathered as a set per hour and cell, at most one entry per file of the archive, and copies are compared as whole rows by their least and greatest. One exchange is left, still after copies are merged on the map side.
Effect: at 1 GB of input CPU 379 -> 266 s, shuffle 5.21 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 638 -> 0 MB; at 6 GB of input CPU 1255 -> 864 s, shuffle 31.26 -> 9.04 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 6.17 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 738 -> 0 MB; with hot keys, at 1 GB of input CPU 350 -> 266 s, shuffle 5.21 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 638 -> 0 MB.

@@ -73,23 +73,21 @@ def latest_grid_values(grid: DataFrame, columns: Sequence[str] | None = None) ->
     return latest.select(*HOUR_CELL, *[F.col(f"r.{c}").alias(c) for c in payload])
 
 
-def _same(c: str) -> Column:
-    """True when all values of ``c`` in a group are equal, NULL equal to NULL and NaN to NaN."""
-    n = F.count(F.col(c))
-    return ((n == 0) | ((n == F.count(F.lit(1))) & (F.min(c) == F.max(c))))
-
-
 def duplicate_grid_rows(grid: DataFrame) -> DataFrame:
-    """Hours and cells delivered more than once, and whether the copies disagree."""
+    """Hours and cells delivered more than once, and whether the copies disagree.
+
+    Copies agree if the least and the greatest are equal, all measures taken
+    together, NULL equal to NULL and NaN to NaN. File names are gathered as a
+    set, at most one per file of the archive: counting them as distinct values
+    would send every row through a second shuffle.
+    """
+    measures = F.struct(*GRID_MEASURES)
     agg = grid.groupBy(*HOUR_CELL).agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("source_file").alias("files"),
-        *[_same(m).alias(f"_same_{m}") for m in GRID_MEASURES],
+        F.size(F.collect_set("source_file")).cast("long").alias("files"),
+        (F.min(measures) != F.max(measures)).alias("differing"),
     )
-    same_all = F.lit(True)
-    for m in GRID_MEASURES:
-        same_all = same_all & F.col(f"_same_{m}")
-    return agg.where(F.col("copies") > 1).select(*HOUR_CELL, "copies", "files", (~same_all).alias("differing"))
+    return agg.where(F.col("copies") > 1)
 
 
 def preliminary_vs_final(grid: DataFrame) -> DataFrame:
